@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.jobs import core
+from shopflow.jobs import analytics, audits, core
 
 JOBS = {
     "orders_staged": core.orders_staged,
@@ -19,4 +19,20 @@ JOBS = {
     "products_staged_incremental": core.products_staged_incremental,
     "users_staged_incremental": core.users_staged_incremental,
     "order_items_fact_incremental": core.order_items_fact_incremental,
+    "tier_summary": analytics.tier_summary,
+    "category_revenue_monthly": analytics.category_revenue_monthly,
+    "user_rfm": analytics.user_rfm,
+    "signup_cohort_retention": analytics.signup_cohort_retention,
+    "basket_product_pairs": analytics.basket_product_pairs,
+    "top_products_per_tier": analytics.top_products_per_tier,
+    "order_gap_stats_by_tier": analytics.order_gap_stats_by_tier,
+    "load_batch_stats": audits.load_batch_stats,
+    "load_watermarks": audits.load_watermarks,
+    "raw_duplicate_rows": audits.raw_duplicate_rows,
+    "same_stamp_key_conflicts": audits.same_stamp_key_conflicts,
+    "status_transition_counts": audits.status_transition_counts,
+    "duplicate_accounts_by_email": audits.duplicate_accounts_by_email,
+    "orphan_keys_report": audits.orphan_keys_report,
+    "late_arriving_items": audits.late_arriving_items,
+    "order_total_reconciliation": audits.order_total_reconciliation,
 }

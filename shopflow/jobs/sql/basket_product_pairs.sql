@@ -1,0 +1,8 @@
+-- uses: order_items_fact
+-- Product pairs in at least five common orders.
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items_fact
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2
+HAVING count(*) >= 5
