@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.jobs import analytics, audits, core
+from shopflow.jobs import analytics, audits, checks, core
 
 JOBS = {
     "orders_staged": core.orders_staged,
@@ -35,4 +35,14 @@ JOBS = {
     "orphan_keys_report": audits.orphan_keys_report,
     "late_arriving_items": audits.late_arriving_items,
     "order_total_reconciliation": audits.order_total_reconciliation,
+    "checks_orders_staged": checks.checks_orders_staged,
+    "checks_products_staged": checks.checks_products_staged,
+    "checks_users_staged": checks.checks_users_staged,
+    "checks_order_items_fact": checks.checks_order_items_fact,
+    "checks_products_dim": checks.checks_products_dim,
+    "checks_users_dim": checks.checks_users_dim,
+    "checks_time_between_orders": checks.checks_time_between_orders,
+    "checks_top_users_items": checks.checks_top_users_items,
+    "check_value_by_tier": checks.check_value_by_tier,
+    "quality_report": checks.quality_report,
 }
