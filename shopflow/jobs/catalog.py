@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.jobs import analytics, audits, checks, core
+from shopflow.jobs import analytics, audits, checks, core, loads
 
 JOBS = {
     "orders_staged": core.orders_staged,
@@ -45,4 +45,12 @@ JOBS = {
     "checks_top_users_items": checks.checks_top_users_items,
     "check_value_by_tier": checks.check_value_by_tier,
     "quality_report": checks.quality_report,
+    "csv_field_split": loads.csv_field_split,
+    "load_products_files": loads.load_products_files,
+    "load_users_files": loads.load_users_files,
+    "load_orders_files": loads.load_orders_files,
+    "load_order_items_files": loads.load_order_items_files,
+    "landing_schema_validation": loads.landing_schema_validation,
+    "notice_file_manifest": loads.notice_file_manifest,
+    "pending_files_to_load": loads.pending_files_to_load,
 }

@@ -104,9 +104,9 @@ def _typed(text: Column, dtype: str, max_len: int | None) -> tuple[Column, Colum
     if dtype == "string":
         return text, text.isNull() | (F.length(text) <= max_len)
     if dtype.startswith("decimal"):
-        value = F.when(text.rlike(DECIMAL_TEXT), F.try_cast(text, dtype))
+        value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
     elif dtype == "bigint":
-        value = F.when(text.rlike(INTEGER_TEXT), F.try_cast(text, "bigint"))
+        value = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
     elif dtype == "date":
         y, m, d = (F.regexp_extract(text, DATE_TEXT, i).cast("int") for i in (1, 2, 3))
         value = F.when(
