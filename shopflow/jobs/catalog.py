@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.jobs import analytics, audits, checks, core, loads
+from shopflow.jobs import analytics, audits, checks, core, history, loads
 
 JOBS = {
     "orders_staged": core.orders_staged,
@@ -53,4 +53,14 @@ JOBS = {
     "landing_schema_validation": loads.landing_schema_validation,
     "notice_file_manifest": loads.notice_file_manifest,
     "pending_files_to_load": loads.pending_files_to_load,
+    "products_as_of": history.products_as_of,
+    "users_as_of": history.users_as_of,
+    "product_price_changes": history.product_price_changes,
+    "items_with_product_version": history.items_with_product_version,
+    "users_history_replay": history.users_history_replay,
+    "fact_batch_replay": history.fact_batch_replay,
+    "fact_status_drift": history.fact_status_drift,
+    "approx_distinct_buyers_per_product": history.approx_distinct_buyers_per_product,
+    "approx_spend_quantiles_by_tier": history.approx_spend_quantiles_by_tier,
+    "approx_daily_active_buyers": history.approx_daily_active_buyers,
 }
