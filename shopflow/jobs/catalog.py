@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.jobs import analytics, audits, checks, core, history, loads
+from shopflow.jobs import analytics, audits, checks, core, history, loads, streams
 
 JOBS = {
     "orders_staged": core.orders_staged,
@@ -63,4 +63,9 @@ JOBS = {
     "approx_distinct_buyers_per_product": history.approx_distinct_buyers_per_product,
     "approx_spend_quantiles_by_tier": history.approx_spend_quantiles_by_tier,
     "approx_daily_active_buyers": history.approx_daily_active_buyers,
+    "order_status_stream_counts": streams.order_status_stream_counts,
+    "notice_stream_router": streams.notice_stream_router,
+    "hourly_item_revenue_stream": streams.hourly_item_revenue_stream,
+    "users_scd2_stream": streams.users_scd2_stream,
+    "fact_stream_refresh": streams.fact_stream_refresh,
 }

@@ -31,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "shopflow", **conf:
         builder = builder.master(master)
     settings = dict(SESSION_SETTINGS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
