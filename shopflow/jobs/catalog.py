@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.jobs import analytics, audits, checks, core, history, loads, streams
+from shopflow.jobs import analytics, audits, checks, core, history, loads, models, runs, streams
 
 JOBS = {
     "orders_staged": core.orders_staged,
@@ -68,4 +68,10 @@ JOBS = {
     "hourly_item_revenue_stream": streams.hourly_item_revenue_stream,
     "users_scd2_stream": streams.users_scd2_stream,
     "fact_stream_refresh": streams.fact_stream_refresh,
+    "products_feed_run": runs.products_feed_run,
+    "users_feed_run": runs.users_feed_run,
+    "orders_feed_run": runs.orders_feed_run,
+    "order_items_feed_run": runs.order_items_feed_run,
+    "warehouse_full_build": runs.warehouse_full_build,
+    "churn_risk_model": models.churn_risk_model,
 }

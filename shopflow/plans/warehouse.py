@@ -34,6 +34,10 @@ class Warehouse:
             self._raw[name] = read_table(self.spark, self.folder, name)
         return self._raw[name]
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` as relation ``name`` from now on (a published table, say)."""
+        self.__dict__[name] = df
+
     @cached_property
     def orders_staged(self) -> DataFrame:
         return staging.orders_staged(self.raw("raw_orders"))
