@@ -1,17 +1,55 @@
-"""Jobs running the declared data checks over a full build of the warehouse."""
+"""Jobs running the declared data checks over a full build of the warehouse.
+
+The relations a report checks are persisted once, in dependency order, and
+every check reads them from the cache; without that, column pruning gives
+each check its own copy of the plan and the fact would be rebuilt from the
+raw feeds once per check.  The small report is written to the run folder
+before the cache is released.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.quality import run_checks
 from shopflow.plans import checks
 from shopflow.plans.warehouse import Warehouse
+from shopflow.session import run_folder
+
+# Relations each suite reads: the checked one and its reference relations.
+SUITE_INPUTS = {
+    "orders_staged": ["orders_staged"],
+    "products_staged": ["products_staged"],
+    "users_staged": ["users_staged"],
+    "order_items_fact": ["orders_staged", "order_items_fact"],
+    "products_dim": ["products_dim"],
+    "users_dim": ["users_dim"],
+    "time_between_orders_per_user": ["users_dim", "time_between_orders_per_user"],
+    "top_users_items_by_tier": ["products_dim", "top_users_items_by_tier"],
+}
+
+
+def _report(spark: SparkSession, wh: Warehouse, names: list[str], build: Callable[[], DataFrame], job: str) -> DataFrame:
+    wh.persist(names)
+    path = run_folder(spark, job) + "/report"
+    try:
+        build().write.mode("overwrite").parquet(path)
+    finally:
+        wh.unpersist()
+    return spark.read.parquet(path)
 
 
 def _suite(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    df, suite = checks.suites(Warehouse(spark, folder))[name]
-    return run_checks(df, suite).select("check", "failures", "passed")
+    wh = Warehouse(spark, folder)
+
+    def build() -> DataFrame:
+        df, suite = checks.suites(wh)[name]
+        return run_checks(df, suite)
+
+    report = _report(spark, wh, SUITE_INPUTS[name], build, f"checks_{name}")
+    return report.select("check", "failures", "passed")
 
 
 def checks_orders_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,5 +99,6 @@ def check_value_by_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 56 declared checks over the eight relations in one report."""
-    report = checks.quality_report(checks.suites(Warehouse(spark, folder)))
+    wh = Warehouse(spark, folder)
+    report = _report(spark, wh, list(SUITE_INPUTS), lambda: checks.quality_report(checks.suites(wh)), "quality_report")
     return report.select("table_name", "check", "failures", "passed")

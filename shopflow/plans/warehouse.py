@@ -15,6 +15,20 @@ from shopflow.plans import marts, reporting, staging
 from shopflow.sources.tables import read_raw, read_table
 
 
+# Every relation, each listed after the relations it is built from.
+RELATIONS = [
+    "orders_staged",
+    "order_items_staged",
+    "products_staged",
+    "users_staged",
+    "order_items_fact",
+    "products_dim",
+    "users_dim",
+    "time_between_orders_per_user",
+    "top_users_items_by_tier",
+]
+
+
 class Warehouse:
     """The staged, reporting and mart relations of one set of raw feeds."""
 
@@ -38,6 +52,39 @@ class Warehouse:
         """Use ``df`` as relation ``name`` from now on (a published table, say)."""
         self.__dict__[name] = df
 
+    def materialize(self, root: str, names: list[str] = RELATIONS) -> Warehouse:
+        """Compute the named relations once each, in dependency order, as Parquet under ``root``.
+
+        Later relations and every check then read the stored rows instead of
+        recomputing the plans above them, and a lost executor does not force a
+        recompute from the raw feeds.  ``root`` must be a shared folder.
+        """
+        for name in RELATIONS:
+            if name in names:
+                path = f"{root.rstrip('/')}/{name}"
+                getattr(self, name).write.mode("overwrite").parquet(path)
+                self.use(name, self.spark.read.parquet(path))
+        return self
+
+    def persist(self, names: list[str] = RELATIONS) -> Warehouse:
+        """Keep the named relations in executor memory (spilling to disk) while several jobs read them.
+
+        Each is filled in dependency order before use, so concurrent readers
+        find it cached; a lost executor only costs recomputing its blocks.
+        Call :meth:`unpersist` when done.
+        """
+        for name in RELATIONS:
+            if name in names:
+                df = getattr(self, name).persist()
+                df.count()
+                self.use(name, df)
+        return self
+
+    def unpersist(self) -> None:
+        for name in RELATIONS:
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def orders_staged(self) -> DataFrame:
         return staging.orders_staged(self.raw("raw_orders"))
