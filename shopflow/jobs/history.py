@@ -16,7 +16,7 @@ DEFAULT_INSTANT = datetime(2026, 2, 15, tzinfo=timezone.utc)
 
 def products_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_INSTANT) -> DataFrame:
     """The product catalogue as it stood at an instant."""
-    return history.products_as_of(Warehouse(spark, folder).products_staged, instant)
+    return history.products_as_of(Warehouse(spark, folder).raw("raw_products"), instant)
 
 
 def users_as_of(spark: SparkSession, folder: str, instant: datetime = DEFAULT_INSTANT) -> DataFrame:

@@ -22,13 +22,28 @@ from shopflow.plans import reporting, staging
 from shopflow.plans.reporting import FACT_COLUMNS, FACT_KEY
 
 
-def products_as_of(products_staged: DataFrame, instant: datetime) -> DataFrame:
-    """The product versions in force at ``instant``; products first loaded later are absent."""
-    at = F.lit(instant)
-    return products_staged.filter(
-        (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
-    ).select(
-        "product_id", "product_name", "product_category", "product_brand", "price", "rating", "valid_from"
+def products_as_of(raw_products: DataFrame, instant: datetime) -> DataFrame:
+    """The product versions in force at ``instant``; products first loaded later are absent.
+
+    The version in force is the product's newest row loaded by ``instant``
+    (its successor, if any, was loaded later), so only history up to the
+    instant is read: the stamp filter reaches the scan and no window is
+    needed.
+    """
+    known = raw_products.filter(F.col("loaded_at") <= F.lit(instant))
+    latest = latest_per_key(
+        known.select("product_id", "product_name", "category", "brand", "price", "rating", "loaded_at"),
+        ["product_id"],
+        ["loaded_at"],
+    )
+    return latest.select(
+        "product_id",
+        "product_name",
+        F.upper("category").alias("product_category"),
+        F.col("brand").alias("product_brand"),
+        "price",
+        F.floor("rating").alias("rating"),
+        F.col("loaded_at").alias("valid_from"),
     )
 
 
