@@ -63,20 +63,23 @@ def top_users_items_by_tier(fact: DataFrame, users_dim: DataFrame, k: int = TOP_
     """Every line item of the orders of the ``k`` highest distinct spends in each tier.
 
     Only users with items are ranked; users unknown to the dimension form a
-    NULL tier.  Ranking happens on one row per distinct spend in a tier, then
-    the winners are expanded to their users, orders and items, so the rank
-    never sees more rows than there are distinct spends.
+    NULL tier.  Ranking happens on one row per distinct spend in a tier, so it
+    never sees more rows than there are distinct spends, and the winners -- at
+    most ``k`` spends for each of the four tiers and the NULL tier -- are
+    broadcast to pick the buyers, whose orders are then expanded to items.
     """
     pairs = fact.select("user_id", "order_id").distinct()
-    dim = users_dim.select("user_id", "tier", "total_amount")
-    ranked_pairs = pairs.join(dim, "user_id", "left")
-    spends = ranked_pairs.select("tier", "total_amount").distinct()
-    winners = rank_in_tier(spends, k)
-    top_pairs = ranked_pairs.alias("p").join(
-        winners.alias("w"),
-        F.col("p.tier").eqNullSafe(F.col("w.tier")) & F.col("p.total_amount").eqNullSafe(F.col("w.total_amount")),
+    dim = users_dim.filter(F.col("user_id").isNotNull()).select("user_id", "tier", "total_amount")
+    buyers = pairs.select("user_id").distinct().join(dim, "user_id", "left")
+    winners = rank_in_tier(buyers.select("tier", "total_amount").distinct(), k)
+    top_buyers = buyers.alias("b").join(
+        F.broadcast(winners).alias("w"),
+        F.col("b.tier").eqNullSafe(F.col("w.tier")) & F.col("b.total_amount").eqNullSafe(F.col("w.total_amount")),
         "inner",
-    ).select("p.user_id", "p.order_id", "p.tier", "p.total_amount", "w.ranked")
+    ).select("b.user_id", "b.tier", "b.total_amount", "w.ranked")
+    top_pairs = pairs.alias("p").join(top_buyers.alias("t"), F.col("p.user_id").eqNullSafe(F.col("t.user_id"))).select(
+        "p.user_id", "p.order_id", "t.tier", "t.total_amount", "t.ranked"
+    )
     lines = fact.select("order_id", "product_id").filter(F.col("order_id").isNotNull())
     return top_pairs.join(lines, "order_id", "inner").select(
         "user_id", "order_id", "tier", "total_amount", "ranked", "product_id"
