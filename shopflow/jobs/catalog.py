@@ -74,4 +74,7 @@ JOBS = {
     "order_items_feed_run": runs.order_items_feed_run,
     "warehouse_full_build": runs.warehouse_full_build,
     "churn_risk_model": models.churn_risk_model,
+    "route_files": loads.route_files,
+    "merge_upsert": core.merge_upsert,
+    "scd2_history": core.scd2_history,
 }

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators import incremental
 from shopflow.plans import reporting, staging
 from shopflow.plans.warehouse import Warehouse
 
@@ -108,3 +109,17 @@ def order_items_fact_incremental(spark: SparkSession, folder: str, cut: datetime
         staging.orders_staged(_upto(wh.raw("raw_orders"), cut)),
     )
     return reporting.order_items_fact(wh.order_items_staged, wh.orders_staged, target)
+
+
+def merge_upsert(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """The order table built up to ``cut`` with the next run's delta upserted: equal to a full build."""
+    raw = Warehouse(spark, folder).raw("raw_orders")
+    target = staging.orders_staged(_upto(raw, cut))
+    return incremental.merge_upsert(target, staging.orders_staged(raw, target), staging.ORDERS_KEY)
+
+
+def scd2_history(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Product history built up to ``cut`` with the next run's delta merged on (product, valid_from)."""
+    raw = Warehouse(spark, folder).raw("raw_products")
+    target = staging.products_staged(_upto(raw, cut))
+    return incremental.merge_upsert(target, staging.products_staged(raw, target), ["product_id", "valid_from"])
