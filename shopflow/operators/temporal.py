@@ -5,8 +5,10 @@ version of its key (forty versions of a best seller times all its sales).
 Instead closed versions are spread over the time buckets they overlap and
 joined on (key, bucket), so an event meets only the one or two versions
 around its own bucket, and open versions, unique per key, are joined on the
-key alone.  A version table proven small by a row count is broadcast, which
-keeps the large event side from being shuffled at all.
+key alone.  Broadcasting is left to adaptive execution, which turns a join
+into a broadcast only after measuring the shuffled version side below the
+broadcast threshold; counting the versions up front would compute them
+twice.  ``broadcast_rows`` forces a count-gated broadcast instead.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def point_in_time_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     bucket_seconds: int = 86400,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Every event row with ``payload`` of the version where ``valid_from <= at < valid_to``.
 
@@ -57,8 +59,9 @@ def point_in_time_join(
         .select(*[F.col(c).alias(f"_k_{c}") for c in vcols], "_b")
     )
     open_ = v.filter(F.col(valid_to).isNull()).select(*[F.col(c).alias(f"_o_{c}") for c in vcols])
-    closed = broadcast_if_small(closed, broadcast_rows)
-    open_ = broadcast_if_small(open_, broadcast_rows)
+    if broadcast_rows is not None:
+        closed = broadcast_if_small(closed, broadcast_rows)
+        open_ = broadcast_if_small(open_, broadcast_rows)
 
     ev = events.withColumn("_eb", bucket(at))
     t = F.col(at)

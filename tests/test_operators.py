@@ -52,11 +52,14 @@ def test_point_in_time_join_matches_a_range_join(spark):
     events.append((None, t0))
     v = spark.createDataFrame(versions, "product_id string, valid_from timestamp, valid_to timestamp, version int")
     e = spark.createDataFrame(events, "product_id string, at timestamp").withColumn("eid", F.monotonically_increasing_id())
-    got = point_in_time_join(e, v, "product_id", "at", ["version"], broadcast_rows=0)
+    got = point_in_time_join(e, v, "product_id", "at", ["version"])
+    gated = point_in_time_join(e, v, "product_id", "at", ["version"], broadcast_rows=10)
     brute = e.alias("e").join(
         v.alias("v"),
         (F.col("e.product_id") == F.col("v.product_id")) & (F.col("v.valid_from") <= F.col("e.at"))
         & (F.col("v.valid_to").isNull() | (F.col("e.at") < F.col("v.valid_to"))),
         "left",
     ).select("e.product_id", "e.at", "e.eid", "v.version")
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
+    expected = sorted(map(tuple, brute.collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == expected
+    assert sorted(map(tuple, gated.collect()), key=str) == expected
