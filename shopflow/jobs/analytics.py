@@ -46,3 +46,9 @@ def order_gap_stats_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     """How long users of each tier wait between orders."""
     wh = Warehouse(spark, folder)
     return analytics.order_gap_stats_by_tier(wh.time_between_orders_per_user, wh.users_dim)
+
+
+def repeat_purchase_rate_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each tier's buyers who ordered again within 30 days of their first order."""
+    wh = Warehouse(spark, folder)
+    return analytics.repeat_purchase_rate_by_tier(wh.users_dim, wh.orders_staged)

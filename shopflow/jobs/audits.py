@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.plans import audits
 from shopflow.plans.warehouse import Warehouse
 from shopflow.schemas import RAW_SCHEMAS
+from shopflow.sources.notices import file_manifest
 
 
 def _raw(wh: Warehouse) -> dict[str, DataFrame]:
@@ -61,3 +62,14 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each order header's total beside the sum of its line totals."""
     wh = Warehouse(spark, folder)
     return audits.order_total_reconciliation(wh.orders_staged, wh.order_items_fact)
+
+
+def load_latency_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from first notice to first successful load, per feed and load day."""
+    wh = Warehouse(spark, folder)
+    return audits.load_latency_by_feed(file_manifest(wh.table("file_notices")), wh.table("load_history"))
+
+
+def product_version_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions, price changes and unchanged resends per product and month."""
+    return audits.product_version_churn(Warehouse(spark, folder).products_staged)

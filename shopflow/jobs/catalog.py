@@ -77,4 +77,7 @@ JOBS = {
     "route_files": loads.route_files,
     "merge_upsert": core.merge_upsert,
     "scd2_history": core.scd2_history,
+    "repeat_purchase_rate_by_tier": analytics.repeat_purchase_rate_by_tier,
+    "load_latency_by_feed": audits.load_latency_by_feed,
+    "product_version_churn": audits.product_version_churn,
 }

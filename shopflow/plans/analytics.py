@@ -172,3 +172,33 @@ def order_gap_stats_by_tier(time_between: DataFrame, users_dim: DataFrame) -> Da
         )
     )
 
+
+
+def repeat_purchase_rate_by_tier(users_dim: DataFrame, orders_staged: DataFrame, window_days: int = 30) -> DataFrame:
+    """Share of each tier's buyers who placed a second order within ``window_days`` of their first.
+
+    A buyer is a user with at least one dated order; buyers unknown to the
+    user dimension form a NULL tier.  The first order date per buyer is an
+    aggregate, joined back to the buyer's orders (one row per buyer on the
+    small side), so no buyer's orders are gathered into one group.
+    """
+    dated = orders_staged.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "user_id", "order_date"
+    )
+    first = dated.groupBy("user_id").agg(F.min("order_date").alias("first_order"))
+    in_window = (
+        dated.join(first, "user_id")
+        .groupBy("user_id")
+        .agg(
+            F.count_if(F.col("order_date") <= F.col("first_order") + F.expr(f"INTERVAL {int(window_days)} DAYS")).alias(
+                "early_orders"
+            )
+        )
+    )
+    tiers = users_dim.filter(F.col("user_id").isNotNull()).select("user_id", "tier")
+    return (
+        in_window.join(tiers, "user_id", "left")
+        .groupBy("tier")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("early_orders") >= 2).alias("repeat_buyers"))
+        .select("tier", "buyers", "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_rate"))
+    )

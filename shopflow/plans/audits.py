@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.columns import utc_date
 from shopflow.operators.dedup import latest_per_key
 from shopflow.schemas import RAW_KEYS
 
@@ -206,3 +207,50 @@ def order_total_reconciliation(orders_staged: DataFrame, fact: DataFrame) -> Dat
             F.coalesce(diff == 0, F.lit(False)).alias("matches"),
         )
     )
+
+
+def load_latency_by_feed(manifest: DataFrame, load_history: DataFrame) -> DataFrame:
+    """Minutes from a file's first notice to its first successful load, per feed and load day (UTC)."""
+    loaded = (
+        load_history.filter(F.col("status").isin("LOADED", "PARTIALLY_LOADED"))
+        .groupBy(F.col("file_name").alias("object_id"))
+        .agg(F.min("last_load_time").alias("first_loaded"))
+    )
+    minutes = (F.unix_micros("first_loaded") - F.unix_micros("first_published")) / 60_000_000
+    return (
+        manifest.join(loaded, "object_id")
+        .withColumn("latency_minutes", minutes)
+        .groupBy("feed", utc_date("first_loaded").alias("load_day"))
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.avg("latency_minutes").alias("avg_latency_minutes"),
+            F.max("latency_minutes").alias("max_latency_minutes"),
+        )
+    )
+
+
+def product_version_churn(products_staged: DataFrame) -> DataFrame:
+    """Per product and month of change: versions, price changes and resends with nothing changed.
+
+    A product has at most one version per load, so the window over its
+    versions stays small however often it sells.
+    """
+    w = Window.partitionBy("product_id").orderBy("valid_from")
+    attrs = ["product_name", "product_category", "product_brand", "price", "rating"]
+    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in attrs])
+    price_changed = ~F.col("price").eqNullSafe(F.lag("price").over(w))
+    return (
+        products_staged.select(
+            "product_id",
+            F.trunc(utc_date("valid_from"), "month").alias("month"),
+            (has_prev & price_changed).alias("_price_change"),
+            (has_prev & same).alias("_resend"),
+        )
+        .groupBy("month", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.count_if("_price_change").alias("price_changes"),
+            F.count_if("_resend").alias("unchanged_resends"),
+        )
+    )
