@@ -7,6 +7,8 @@ the same exchange instead of recomputing it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,22 @@ from shopflow.plans import marts, reporting, staging
 from shopflow.sources.tables import read_raw, read_table
 
 
+# Relations in waves: each wave only reads relations of earlier waves.
+WAVES = [
+    ["orders_staged", "order_items_staged", "products_staged", "users_staged"],
+    ["order_items_fact", "products_dim", "users_dim"],
+    ["time_between_orders_per_user", "top_users_items_by_tier"],
+]
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list[object]:
+    """Run independent Spark actions from separate threads so the scheduler can overlap their jobs."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 # Every relation, each listed after the relations it is built from.
 RELATIONS = [
     "orders_staged",
@@ -53,30 +71,36 @@ class Warehouse:
         self.__dict__[name] = df
 
     def materialize(self, root: str, names: list[str] = RELATIONS) -> Warehouse:
-        """Compute the named relations once each, in dependency order, as Parquet under ``root``.
+        """Compute the named relations once each, wave by wave, as Parquet under ``root``.
 
         Later relations and every check then read the stored rows instead of
         recomputing the plans above them, and a lost executor does not force a
         recompute from the raw feeds.  ``root`` must be a shared folder.
         """
-        for name in RELATIONS:
-            if name in names:
-                path = f"{root.rstrip('/')}/{name}"
-                getattr(self, name).write.mode("overwrite").parquet(path)
-                self.use(name, self.spark.read.parquet(path))
+        for wave in WAVES:
+            todo = [n for n in wave if n in names]
+
+            def write(name: str) -> None:
+                getattr(self, name).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+
+            run_concurrently([lambda n=n: write(n) for n in todo])
+            for name in todo:
+                self.use(name, self.spark.read.parquet(f"{root.rstrip('/')}/{name}"))
         return self
 
     def persist(self, names: list[str] = RELATIONS) -> Warehouse:
         """Keep the named relations in executor memory (spilling to disk) while several jobs read them.
 
-        Each is filled in dependency order before use, so concurrent readers
-        find it cached; a lost executor only costs recomputing its blocks.
-        Call :meth:`unpersist` when done.
+        Each wave is filled before the next one is defined on top of it, the
+        relations of one wave as concurrent jobs; a lost executor only costs
+        recomputing its blocks.  Call :meth:`unpersist` when done.
         """
-        for name in RELATIONS:
-            if name in names:
-                df = getattr(self, name).persist()
-                df.count()
+        needed = set(names)
+        for wave in WAVES:
+            todo = [n for n in wave if n in needed]
+            cached = {n: getattr(self, n).persist() for n in todo}
+            run_concurrently([df.count for df in cached.values()])
+            for name, df in cached.items():
                 self.use(name, df)
         return self
 
