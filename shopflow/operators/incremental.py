@@ -60,8 +60,15 @@ def anti_join_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return base.join(probe, null_safe_on("_base", "_probe", keys), "left_anti")
 
 
-def merge_upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace target rows whose key the delta carries, insert the rest; never delete."""
+def merge_upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], check_keys: bool = False) -> DataFrame:
+    """Replace target rows whose key the delta carries, insert the rest; never delete.
+
+    With ``check_keys`` the delta is first checked to carry each key once
+    (one aggregate over the delta), since a repeated key would make the
+    upsert ambiguous.
+    """
+    if check_keys:
+        assert_unique_keys(delta, keys)
     return anti_join_keys(target, delta, keys).unionByName(delta.select(*target.columns))
 
 

@@ -206,3 +206,14 @@ def test_users_before_any_orders_are_new_members(spark):
     hist = staging.users_staged(users(spark, [{"user_id": "1", "name": "A B", "loaded_at": ts("2026-01-01 10:00")}]))
     row = reporting.users_dim(hist, staging.orders_staged(orders(spark, []))).collect()[0]
     assert row.tier == "NEW MEMBER" and row.total_amount is None
+
+
+def test_upsert_rejects_a_delta_with_repeated_keys(spark):
+    import pytest
+
+    target = orders(spark, [{"order_id": "1", "loaded_at": ts("2026-01-01 10:00")}])
+    delta = orders(spark, [{"order_id": "2", "loaded_at": ts("2026-01-02 10:00")},
+                           {"order_id": "2", "loaded_at": ts("2026-01-03 10:00")}])
+    with pytest.raises(ValueError):
+        merge_upsert(target, delta, ["order_id"], check_keys=True)
+    assert merge_upsert(target, delta.limit(1), ["order_id"], check_keys=True).count() == 2
