@@ -38,11 +38,10 @@ def build_session(master: str | None = None, app_name: str = "shopflow", **conf:
     return builder.getOrCreate()
 
 
-def apply_settings(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in SESSION_SETTINGS.items():
-        spark.conf.set(key, value)
-    return spark
+def prepare_writes(spark: SparkSession) -> None:
+    """Write Parquet timestamps as microseconds, which row-group filters can use (INT96 cannot)."""
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", "INT96") == "INT96":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,4 +60,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint root."""
+    prepare_writes(spark)
     return f"{checkpoint_root(spark)}/shopflow/{job}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.schemas import RAW_SCHEMAS
+from shopflow.session import prepare_writes
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,6 +46,7 @@ def publish(df: DataFrame, root: str, layer: str, name: str, kind: str) -> DataF
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}")
     spark = df.sparkSession
+    prepare_writes(spark)
     if kind == "table":
         path = f"{root.rstrip('/')}/{layer}/{name}"
         df.write.mode("overwrite").parquet(path)
