@@ -1,4 +1,4 @@
-"""Builders for small raw feeds written by the tests themselves."""
+"""Builders for small raw feeds written by the tests themselves; every row built here is made up."""
 
 from __future__ import annotations
 
