@@ -18,7 +18,7 @@ from shopflow.plans import checks
 from shopflow.plans.warehouse import Warehouse
 from shopflow.session import run_folder
 
-# Relations each suite reads: the checked one and its reference relations.
+# Relations each suite reads: the checked one and the parents its key checks look up.
 SUITE_INPUTS = {
     "orders_staged": ["orders_staged"],
     "products_staged": ["products_staged"],

@@ -1,4 +1,4 @@
-"""The reference project's unit cases for the models, plus hand-written edge cases."""
+"""Unit cases for the models, plus hand-written edge cases; all rows are made up."""
 
 from __future__ import annotations
 
