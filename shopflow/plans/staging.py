@@ -119,6 +119,12 @@ def _normalise_users(raw: DataFrame) -> DataFrame:
     )
 
 
+def user_versions(raw_users: DataFrame) -> DataFrame:
+    """One normalised row per (user, load stamp), the version a refresh of that load would add."""
+    raw_cols = ["user_id", "name", "email", "gender", "city", "signup_date", "loaded_at"]
+    return _normalise_users(latest_per_key(raw_users.select(*raw_cols), ["user_id", "loaded_at"], []))
+
+
 def users_staged(raw_users: DataFrame, target: DataFrame | None = None, keep: str = "latest") -> DataFrame:
     """User history: the newest new row per user, with split name and recoded gender.
 
