@@ -3,8 +3,8 @@
 ``lead`` over ``Window.partitionBy(user)`` puts every order of a user into a
 single task; a reseller with a third of all orders would make one task sort a
 third of the data.  Here each group is cut into chunks by a key that never
-decreases along the order (a time bucket of the order date, say), so a hot
-group is spread over as many tasks as it has chunks.  ``lead`` runs inside
+decreases along the order (the calendar day of the order date, say), so a
+hot group is spread over as many tasks as it has chunks.  ``lead`` runs inside
 each (group, chunk), and the last row of a chunk takes the first value of the
 group's next non-empty chunk, found from a small per-chunk summary (one row
 per group and chunk).  The chunk key is computed from the row itself, so it is
@@ -31,10 +31,10 @@ def _sort_key(order: Sequence[tuple[str, bool]]) -> Column:
     return F.struct(*fields)
 
 
-def week_chunk(ts: str) -> Column:
-    """Chunk key for a timestamp ordered ascending with NULLs last: its week number, NULL weeks last."""
-    week = F.floor(F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-05").cast("date")) / 7)
-    return F.coalesce(week, F.lit(2**62))
+def day_chunk(ts: str) -> Column:
+    """Chunk key for a timestamp ordered ascending with NULLs last: its day number, NULL last."""
+    day = F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date")).cast("long")
+    return F.coalesce(day, F.lit(2**62))
 
 
 def next_value(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import days_between
-from shopflow.operators.sequence import next_value, week_chunk
+from shopflow.operators.sequence import next_value, day_chunk
 
 TOP_K = 5
 
@@ -24,7 +24,7 @@ def time_between_orders_per_user(fact: DataFrame) -> DataFrame:
 
     Orders of a user are ordered by date (NULL last), ties by order id; the
     last order's gap is 0 and an undated order's gap is NULL.  The next-order
-    lookup works on (user, order week) chunks, so a user with a huge share of
+    lookup works on (user, order day) chunks, so a user with a huge share of
     all orders is spread over many tasks.
     """
     summary = order_summary(fact)
@@ -34,7 +34,7 @@ def time_between_orders_per_user(fact: DataFrame) -> DataFrame:
         order=[("order_date", True), ("order_id", True)],
         value="order_date",
         out="next_order_date",
-        chunk=week_chunk("order_date"),
+        chunk=day_chunk("order_date"),
     )
     return with_next.select(
         "user_id",

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.dedup import latest_per_key
-from shopflow.operators.sequence import next_value, week_chunk
+from shopflow.operators.sequence import next_value, day_chunk
 from shopflow.operators.temporal import point_in_time_join
 
 
@@ -23,7 +23,7 @@ def test_next_value_matches_a_plain_window_with_a_hot_group(spark):
         rows.append((user, f"O{i:05d}", when))
     df = spark.createDataFrame(rows, "user_id string, order_id string, order_date timestamp_ntz")
     got = next_value(df, ["user_id"], [("order_date", True), ("order_id", True)], "order_date", "nxt",
-                     week_chunk("order_date"))
+                     day_chunk("order_date"))
     w = Window.partitionBy("user_id").orderBy(F.col("order_date").asc_nulls_last(), "order_id")
     expected = df.withColumn("nxt", F.lead("order_date").over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
