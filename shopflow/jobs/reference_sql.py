@@ -1,6 +1,6 @@
 """Reference SQL for the jobs, as plain DuckDB-compatible text over the raw tables.
 
-Each ``sql/<name>.sql`` states what one job returns, independently of the
+Each ``<name>.sql`` beside the job modules states what one job returns, independently of the
 Spark code, and the tests compare the two.  A file may start with
 ``-- uses: a, b``: those relations are prepended as common table expressions
 (recursively, each once, dependencies first), so a mart's SQL reads the
@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import cache
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent
 
 
 @cache
