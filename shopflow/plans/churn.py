@@ -21,13 +21,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.columns import utc_date
+
 FEATURES = ["recency_days", "frequency", "monetary", "avg_gap_days", "tenure_days"]
 HORIZON_DAYS = 30
 
 
 def reference_day(orders_staged: DataFrame) -> date:
     """The day of the newest load: the model's notion of today."""
-    return orders_staged.agg(F.max(F.to_date("loaded_at")).alias("d")).first()["d"]
+    return orders_staged.agg(F.max(utc_date("loaded_at")).alias("d")).first()["d"]
 
 
 def buyer_features(orders_staged: DataFrame, as_of: date) -> DataFrame:
