@@ -52,7 +52,7 @@ def test_orders_run_merges_orders_and_fact(spark, sf001):
         "orders", lines, notices, hist, wh.raw("raw_orders"), wh.raw("raw_order_items"), wh.raw("raw_users"),
         wh.raw("raw_products"), root, STAMP,
     )
-    loaded = spark.read.parquet(f"{root}/staging/raw_orders_appended")
+    loaded = spark.read.parquet(f"{root}/orders/staging/raw_orders_appended")
     expected = staging.orders_staged(wh.raw("raw_orders").unionByName(loaded))
     assert _rows(result.tables["orders_staged"]) == _rows(expected)
     assert result.tables["order_items_fact"].count() == wh.order_items_fact.count()
@@ -84,3 +84,20 @@ def test_full_build_reruns_identically(spark, sf0001):
     first = _rows(feed_runs.full_build(Warehouse(spark, sf0001), root))
     again = _rows(feed_runs.full_build(Warehouse(spark, sf0001), root))
     assert first == again and len(first) == 9
+
+
+def test_orders_and_items_refresh_once_for_both_feeds(spark, sf001):
+    wh, lines, notices, hist = _inputs(spark, sf001)
+    root = tempfile.mkdtemp()
+    result = feed_runs.orders_and_items_run(
+        ("orders", "order_items"), lines, notices, hist, wh.raw("raw_orders"), wh.raw("raw_order_items"),
+        wh.raw("raw_users"), wh.raw("raw_products"), root, STAMP,
+    )
+    files = {r.object_id for r in result.files.collect()}
+    assert any(f.startswith("orders/") for f in files) and any(f.startswith("order_items/") for f in files)
+    new_items = spark.read.parquet(f"{root}/order_items/staging/raw_order_items_appended")
+    new_orders = spark.read.parquet(f"{root}/orders/staging/raw_orders_appended")
+    expected = staging.order_items_staged(wh.raw("raw_order_items").unionByName(new_items))
+    assert _rows(result.tables["order_items_staged"]) == _rows(expected)
+    expected_orders = staging.orders_staged(wh.raw("raw_orders").unionByName(new_orders))
+    assert _rows(result.tables["orders_staged"]) == _rows(expected_orders)
