@@ -1,7 +1,7 @@
 -- Delta of an item run: order_items_staged rules over rows loaded strictly after the target's mark.
 WITH mark AS (
   SELECT max(loaded_at) AS m FROM raw_order_items WHERE loaded_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00'),
-src AS (SELECT r.* FROM raw_order_items r, mark WHERE mark.m IS NULL OR r.loaded_at > mark.m)
+src AS (SELECT * FROM raw_order_items WHERE (SELECT m FROM mark) IS NULL OR loaded_at > (SELECT m FROM mark))
 SELECT order_item_id, order_id, product_id, user_id, quantity, item_price, loaded_at
 FROM (
   SELECT *, row_number() OVER (

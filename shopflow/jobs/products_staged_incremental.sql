@@ -14,7 +14,7 @@ old AS (SELECT * FROM one WHERE loaded_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00
 old_current AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY loaded_at DESC) AS rk FROM old)
   WHERE rk = 1),
-new AS (SELECT one.* FROM one, mark WHERE mark.m IS NULL OR one.loaded_at > mark.m),
+new AS (SELECT * FROM one WHERE (SELECT m FROM mark) IS NULL OR loaded_at > (SELECT m FROM mark)),
 u AS (
   SELECT * FROM new
   UNION ALL
