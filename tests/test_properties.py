@@ -87,3 +87,66 @@ def test_products_two_runs_equal_one_and_history_is_contiguous(spark, rows, cut)
         chain.sort(key=lambda r: r.valid_from)
         assert [r.is_current for r in chain].count(True) == 1 and chain[-1].is_current
         assert all(a.valid_to == b.valid_from for a, b in zip(chain, chain[1:]))
+
+
+user_rows = st.lists(
+    st.fixed_dictionaries({"user_id": keys, "name": st.sampled_from(["A B", "Cher", None]),
+                           "city": st.sampled_from(["X", "Y", None]), "loaded_at": stamps}),
+    min_size=1, max_size=10,
+)
+
+
+def _stamps(df):
+    return [r.loaded_at for r in df.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=user_rows)
+def test_user_replay_equals_one_refresh_per_load(spark, rows):
+    from shopflow.plans import history
+    from rows import users
+
+    raw = users(spark, rows)
+    loads = _stamps(raw)
+    hist = staging.users_staged(raw.filter(F.col("loaded_at") == F.lit(loads[0])))
+    for stamp in loads[1:]:
+        upto = raw.filter(F.col("loaded_at") <= F.lit(stamp))
+        hist = merge_upsert(hist, staging.users_staged(upto, hist), ["user_id", "valid_from"], check_keys=True)
+        hist = spark.createDataFrame(hist.collect(), hist.schema)
+    assert _same(hist, history.users_history_replay(raw))
+
+
+fact_order_rows = st.lists(
+    st.fixed_dictionaries({"order_id": st.sampled_from(["O1", "O2", None]), "order_status": statuses,
+                           "loaded_at": stamps}),
+    min_size=1, max_size=8,
+)
+fact_item_rows = st.lists(
+    st.fixed_dictionaries({"order_item_id": st.sampled_from(["I001", "I002"]),
+                           "order_id": st.sampled_from(["O1", "O2", None]),
+                           "quantity": st.sampled_from([1, 2]), "item_price": money, "loaded_at": stamps}),
+    min_size=1, max_size=8,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(o_rows=fact_order_rows, i_rows=fact_item_rows)
+def test_fact_replay_equals_one_refresh_per_load(spark, o_rows, i_rows):
+    from shopflow.plans import history, reporting
+    from shopflow.plans.reporting import FACT_KEY
+
+    o, i = orders(spark, o_rows), items(spark, i_rows)
+    loads = _stamps(o.select("loaded_at").unionByName(i.select("loaded_at")))
+    o_state = i_state = fact = None
+    for stamp in loads:
+        o_upto = o.filter(F.col("loaded_at") <= F.lit(stamp))
+        i_upto = i.filter(F.col("loaded_at") <= F.lit(stamp))
+        if o_state is None:
+            o_state, i_state = staging.orders_staged(o_upto), staging.order_items_staged(i_upto)
+            fact = reporting.order_items_fact(i_state, o_state)
+        else:
+            o_state = merge_upsert(o_state, staging.orders_staged(o_upto, o_state), ["order_id"])
+            i_state = merge_upsert(i_state, staging.order_items_staged(i_upto, i_state), staging.ITEMS_KEY)
+            fact = merge_upsert(fact, reporting.order_items_fact(i_state, o_state, fact), FACT_KEY)
+        o_state, i_state, fact = (spark.createDataFrame(d.collect(), d.schema) for d in (o_state, i_state, fact))
+    assert _same(fact, history.fact_batch_replay(i, o))
