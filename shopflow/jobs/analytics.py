@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans import analytics
 from shopflow.plans.warehouse import Warehouse
+from shopflow.session import run_folder
 
 
 def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +34,8 @@ def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs bought together in at least five orders."""
-    return analytics.basket_product_pairs(Warehouse(spark, folder).order_items_fact)
+    work = run_folder(spark, "basket_product_pairs")
+    return analytics.basket_product_pairs(Warehouse(spark, folder).order_items_fact, work_folder=work)
 
 
 def top_products_per_tier(spark: SparkSession, folder: str) -> DataFrame:

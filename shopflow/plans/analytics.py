@@ -99,19 +99,25 @@ def signup_cohort_retention(users_dim: DataFrame, orders_staged: DataFrame) -> D
     return offsets.join(sizes, "cohort_month").select("cohort_month", "month_offset", "cohort_size", "active_users")
 
 
-def basket_product_pairs(fact: DataFrame, min_orders: int = 5) -> DataFrame:
+def basket_product_pairs(fact: DataFrame, min_orders: int = 5, work_folder: str | None = None) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     Only products that are themselves in ``min_orders`` orders can form such
     a pair, so baskets are first pruned to those products.  The pair counts
     are combined on the map side, so a best seller's many pairs are summed
-    before they are shuffled.
+    before they are shuffled.  With ``work_folder`` (a shared folder) the
+    distinct baskets are written once and read by every branch of the plan
+    instead of being rebuilt from the fact for each.
     """
     baskets = (
         fact.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .distinct()
     )
+    if work_folder is not None:
+        path = f"{work_folder.rstrip('/')}/baskets"
+        baskets.write.mode("overwrite").parquet(path)
+        baskets = fact.sparkSession.read.parquet(path)
     frequent = baskets.groupBy("product_id").count().filter(F.col("count") >= min_orders).select("product_id")
     pruned = baskets.join(frequent, "product_id", "left_semi")
     a, b = pruned.alias("a"), pruned.alias("b")
