@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from shopflow.operators import incremental
 from shopflow.plans import reporting, staging
 from shopflow.plans.warehouse import Warehouse
+from shopflow.session import run_folder
+
+# Relations the top-spenders mart reads in several plan branches; its job writes them once first.
+FACT_INPUT = ["orders_staged", "order_items_fact"]
 
 # Cut between the target built earlier and the rows of the incremental run.
 DEFAULT_CUT = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -65,8 +69,14 @@ def time_between_orders_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_users_items_by_tier(spark: SparkSession, folder: str) -> DataFrame:
-    """Line items bought by the five highest distinct spends of each tier."""
-    return Warehouse(spark, folder).top_users_items_by_tier
+    """Line items bought by the five highest distinct spends of each tier.
+
+    The mart reads the fact in four branches of its plan, so the job writes
+    the fact (and the orders it joins) once to its run folder first instead of
+    rebuilding them from the raw feeds four times.
+    """
+    wh = Warehouse(spark, folder).materialize(run_folder(spark, "top_users_items_by_tier"), FACT_INPUT)
+    return wh.top_users_items_by_tier
 
 
 def orders_staged_incremental(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
