@@ -193,3 +193,8 @@ def validate_files(lines: DataFrame) -> DataFrame:
         F.col("first_bad_line").cast("int").alias("first_bad_line"),
         (F.coalesce(F.col("bad_lines"), F.lit(0)) == 0).alias("accepted"),
     )
+
+
+def quarantine(validation: DataFrame) -> DataFrame:
+    """The rejected files of a validation report, with where their first bad value is."""
+    return validation.filter(~F.col("accepted")).select("feed", "object_id", "data_lines", "bad_lines", "first_bad_line")

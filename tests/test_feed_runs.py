@@ -33,6 +33,9 @@ def test_products_run_equals_rebuild(spark, sf001):
     expected = staging.products_staged(wh.raw("raw_products").unionByName(loaded))
     assert _rows(result.tables["products_staged"]) == _rows(expected)
     assert result.checks.count() == 16
+    quarantined = {r.object_id for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert quarantined == {o for o, (status, _) in report.items() if status == "LOAD_FAILED"} - {
+        o for o in report if lines.filter(F.col("object_id") == o).isEmpty()}
 
 
 def test_users_run_adds_one_version_per_user(spark, sf001):
