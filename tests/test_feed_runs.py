@@ -104,3 +104,13 @@ def test_orders_and_items_refresh_once_for_both_feeds(spark, sf001):
     assert _rows(result.tables["order_items_staged"]) == _rows(expected)
     expected_orders = staging.orders_staged(wh.raw("raw_orders").unionByName(new_orders))
     assert _rows(result.tables["orders_staged"]) == _rows(expected_orders)
+
+
+def test_failed_error_checks_hold_back_the_dimension(spark, sf001):
+    wh, lines, notices, hist = _inputs(spark, sf001)
+    root = tempfile.mkdtemp()
+    result = feed_runs.products_run(lines, notices, hist, wh.raw("raw_products"), root, STAMP, block_on_error=True)
+    failed = result.checks.filter(~F.col("passed")).count()
+    assert failed > 0
+    assert set(result.tables) == {"products_staged"}
+    assert result.checks.select("table_name").distinct().collect()[0].table_name == "products_staged"
