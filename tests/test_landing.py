@@ -84,3 +84,28 @@ def test_manifest_routes_by_prefix_and_skips_loaded(spark):
     )
     pending = {(r.object_id, r.retry) for r in notices.pending_files(manifest, history).collect()}
     assert pending == {("orders/x.csv", True)}
+
+
+def test_csv_files_read_like_the_line_parser(spark):
+    import os
+    import tempfile
+
+    from shopflow.jobs.streams import object_name_under
+    from shopflow.sources.csv_files import read_positional_csv
+
+    # Made-up landing files with a byte-order mark, quotes, CR line ends, blank and header-only files.
+    files = {
+        "products/a.csv": ["﻿product_id,name", '"P1",,\\N\r', "P2,\"x,y\",z,1,2,3,4,5", "", "P3"],
+        "users/b.csv": ["user_id,name"],
+        "orders/c.csv": ["h", ",", "O1,U1"],
+    }
+    root = tempfile.mkdtemp()
+    for name, rows in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as handle:
+            handle.write("\n".join(rows) + "\n")
+    got = read_positional_csv(spark, root, object_name_under(root))
+    expected = landing.split_fields(lines(spark, files)).drop("line_no", "n_fields")
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(map(key, got.collect())) == sorted(map(key, expected.collect()))
