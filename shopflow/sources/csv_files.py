@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.sources.landing import MAX_FIELDS, _null_marker
+from shopflow.schemas import FEED_PREFIXES
+from shopflow.sources.landing import MAX_FIELDS, _null_marker, load_fields
 
 TEXT_FIELDS = T.StructType([T.StructField(f"f{i + 1}", T.StringType()) for i in range(MAX_FIELDS)])
 
@@ -40,3 +41,20 @@ def read_positional_csv(
     path_col = F.col("_metadata.file_path")
     oid = object_id(path_col) if object_id else path_col
     return df.select(oid.alias("object_id"), *[_null_marker(F.col(f.name)).alias(f.name) for f in TEXT_FIELDS])
+
+
+def load_feed_files(
+    spark: SparkSession,
+    path: str | list[str],
+    feed: str,
+    stamp: Column,
+    object_id: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Typed raw rows of the feed's files under ``path``; a file with any bad value yields nothing.
+
+    ``object_id`` names each file (by default its full path); only files whose
+    name starts with the feed's prefix are loaded.
+    """
+    fields = read_positional_csv(spark, path, object_id)
+    fields = fields.filter(F.col("object_id").startswith(FEED_PREFIXES[feed]))
+    return load_fields(fields, feed, stamp).drop("object_id")

@@ -131,7 +131,8 @@ def typed_lines(fields: DataFrame, feed: str) -> DataFrame:
     ok_all = oks[0]
     for ok in oks[1:]:
         ok_all = ok_all & ok
-    return fields.select("object_id", "line_no", *cols, ok_all.alias("_ok"))
+    keep = [c for c in ("object_id", "line_no") if c in fields.columns]
+    return fields.select(*keep, *cols, ok_all.alias("_ok"))
 
 
 def line_ok(feed_col: Column) -> Column:
@@ -162,7 +163,12 @@ def load_feed(lines: DataFrame, feed: str, stamp: Column) -> DataFrame:
 
 def load_feed_with_source(lines: DataFrame, feed: str, stamp: Column) -> DataFrame:
     """As :func:`load_feed`, keeping ``object_id`` so each row can be traced to its file."""
-    typed = typed_lines(split_fields(feed_lines(lines, feed)), feed)
+    return load_fields(split_fields(feed_lines(lines, feed)), feed, stamp)
+
+
+def load_fields(fields: DataFrame, feed: str, stamp: Column) -> DataFrame:
+    """Typed raw rows of the files of ``fields`` (object_id, f1..f7) whose every value converts."""
+    typed = typed_lines(fields, feed)
     rejected = typed.filter(~F.col("_ok")).select("object_id").distinct()
     accepted = typed.join(rejected, "object_id", "left_anti")
     names = [name for name, _, _ in FEED_FIELDS[feed]]

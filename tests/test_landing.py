@@ -109,3 +109,30 @@ def test_csv_files_read_like_the_line_parser(spark):
     expected = landing.split_fields(lines(spark, files)).drop("line_no", "n_fields")
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(map(key, got.collect())) == sorted(map(key, expected.collect()))
+
+
+def test_file_loader_equals_line_loader(spark):
+    import os
+    import tempfile
+
+    from shopflow.jobs.streams import object_name_under
+    from shopflow.sources.csv_files import load_feed_files
+
+    # Made-up order files: one clean, one with a bad date.
+    files = {
+        "orders/ok.csv": ["h", "O1,U1,2026-03-07T21:14:23,completed,1.005\r", "O2,U1,,x,"],
+        "orders/bad.csv": ["h", "O3,U1,03/15/2026 09:12,x,1"],
+    }
+    files = {k: [line.replace("\\r", "\r") for line in v] for k, v in files.items()}
+    root = tempfile.mkdtemp()
+    for name, rows in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as handle:
+            handle.write("\n".join(rows) + "\n")
+    stamp = F.lit(STAMP_AT)
+    from_files = load_feed_files(spark, root, "orders", stamp, object_name_under(root))
+    from_lines = landing.load_feed(lines(spark, files), "orders", stamp)
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(map(key, from_files.collect())) == sorted(map(key, from_lines.collect()))
+    assert from_files.count() == 2
