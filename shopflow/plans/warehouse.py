@@ -47,9 +47,27 @@ RELATIONS = [
 ]
 
 
+# Relations published as tables, with their layer folder.
+PUBLISHED_TABLES = {
+    "orders_staged": "staging",
+    "order_items_staged": "staging",
+    "products_staged": "staging",
+    "users_staged": "staging",
+    "order_items_fact": "reporting",
+}
+
+
 class Warehouse:
     """The staged, reporting and mart relations of one set of raw feeds."""
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, root: str) -> Warehouse:
+        """A warehouse whose tables are the ones published under ``root``; views are rebuilt on them."""
+        wh = cls(spark)
+        for name, layer in PUBLISHED_TABLES.items():
+            wh.use(name, spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}"))
+        return wh
+
     def __init__(self, spark: SparkSession, folder: str | None = None, raw: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder

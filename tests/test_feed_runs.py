@@ -114,3 +114,12 @@ def test_failed_error_checks_hold_back_the_dimension(spark, sf001):
     assert failed > 0
     assert set(result.tables) == {"products_staged"}
     assert result.checks.select("table_name").distinct().collect()[0].table_name == "products_staged"
+
+
+def test_marts_on_published_tables_equal_marts_from_raw(spark, sf0001):
+    root = tempfile.mkdtemp()
+    feed_runs.full_build(Warehouse(spark, sf0001), root)
+    published = Warehouse.from_published(spark, root)
+    fresh = Warehouse(spark, sf0001)
+    for name in ["users_dim", "time_between_orders_per_user", "top_users_items_by_tier", "products_dim"]:
+        assert _rows(getattr(published, name)) == _rows(getattr(fresh, name)), name
