@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.byte_bpe import decode_ids, encode_text, read_ranks
+from shopflow.llm.decontamination import contaminated_passages
 from shopflow.llm.external_shuffle import shuffle_to_shards
 from shopflow.llm.language_model import language_model_scores
 from shopflow.llm.license_scan import scan_licenses
 from shopflow.llm.quality_classifier import document_statistics, fit_quality_model, quality_score
 from shopflow.llm.quality_rules import language_references, quality_verdict
+from shopflow.llm.secret_scan import secret_spans, train_secret_network
 from shopflow.llm.simhash import near_duplicates
 from shopflow.llm.texts import id_remainder, read_documents
 from shopflow.session import run_folder
@@ -106,3 +108,33 @@ def language_model_document_scores(spark: SparkSession, folder: str) -> DataFram
     """Log-probability of every document under a model of nine tenths of them."""
     documents = read_documents(spark, folder)
     return language_model_scores(documents.withColumn("held_out", id_remainder(F.col("doc_id"), 10) == 0))
+
+
+def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain which benchmark items, and where."""
+    return contaminated_passages(
+        read_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark"))
+    )
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has passwords, keys or tokens."""
+    documents = read_documents(spark, folder)
+    spans = secret_spans(train_secret_network(documents))
+    found = documents.select("doc_id", spans("text").alias("spans"))
+    patterned = F.filter("spans", lambda span: span["kind"] != "model")
+
+    def listed(places: Column) -> Column:
+        return F.array_join(F.transform(places, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(patterned), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
