@@ -216,34 +216,64 @@ def near_links(marks: DataFrame, plan: PigeonholePlan, max_distance: int = MAX_D
     return cells.select(F.explode(_links_of_cells(max_distance)("marks")).alias("link")).select("link.a", "link.b")
 
 
+def _roots(marked: DataFrame, max_distance: int, folder: str) -> DataFrame:
+    """Every distinct ``mark`` of a written table with the ``root`` of its group."""
+    spark = marked.sparkSession
+    marked.select("mark").distinct().write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    sample = distinct.orderBy(F.xxhash64("mark")).limit(PLAN_SAMPLE).collect()
+    marks = np.array([row.mark for row in sample], np.int64).view(np.uint64)
+    plan = plan_pigeonhole(marks, distinct.count(), max_distance)
+    roots = connected_components(near_links(distinct, plan, max_distance))
+    return distinct.join(roots, distinct["mark"] == roots["node"], "left").select(
+        "mark", F.coalesce("root", "mark").alias("root")
+    )
+
+
 def near_duplicates(
-    documents: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row per document: its id, ``fingerprint`` and ``component_id``, the smallest id linked to it.
+    """One row per document (``doc_id``, ``text``): its ``fingerprint`` and ``component_id``.
 
-    Fingerprints link when they differ in at most ``max_distance`` bits.  Ids
-    may repeat; a null id never is the smallest while another exists.
+    Fingerprints link when they differ in at most ``max_distance`` bits, and the
+    component is named by the smallest id that links lead to.  Ids may repeat; a
+    null id never is the smallest while another exists.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "near-duplicates")
-    documents.select(F.col(doc_id).alias("doc_id"), fingerprint(shingle_words)(text).alias("mark")).write.parquet(
-        f"{folder}/marks"
-    )
-    marked = spark.read.parquet(f"{folder}/marks")
-    marked.groupBy("mark").agg(F.min("doc_id").alias("first_id")).write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    n_distinct = distinct.count()
-    sample = distinct.select("mark").orderBy(F.xxhash64("mark")).limit(PLAN_SAMPLE).collect()
-    plan = plan_pigeonhole(np.array([row.mark for row in sample], np.int64).view(np.uint64), n_distinct, max_distance)
-    roots = connected_components(near_links(distinct.select("mark"), plan, max_distance))
-    rooted = distinct.join(roots, distinct["mark"] == roots["node"], "left").select(
-        "mark", F.coalesce("root", "mark").alias("root"), "first_id"
-    )
+    folder = run_folder(documents.sparkSession, "near-duplicates")
+    documents.select("doc_id", fingerprint(shingle_words)("text").alias("mark")).write.parquet(f"{folder}/marks")
+    marked = documents.sparkSession.read.parquet(f"{folder}/marks")
+    first = marked.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
+    rooted = _roots(marked, max_distance, folder).join(first, "mark")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return marked.join(rooted.join(smallest, "root").select("mark", "component_id"), "mark").select(
         "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The documents without their near-duplicates: of each group, the one with the smallest ``doc_id`` stays.
+
+    All columns are kept.  Rows are told apart by two hashes of all their
+    columns, and of wholly equal rows one stays.
+    """
+    folder = run_folder(documents.sparkSession, "near-duplicates")
+    columns = documents.columns
+    row = F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
+    documents.select(
+        F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", row.alias("row")).alias("rank"),
+        fingerprint(shingle_words)("text").alias("mark"),
+    ).write.parquet(f"{folder}/marks")
+    marked = documents.sparkSession.read.parquet(f"{folder}/marks")
+    first = marked.groupBy("mark").agg(F.min("rank").alias("rank"))
+    kept = (
+        _roots(marked, max_distance, folder)
+        .join(first, "mark")
+        .groupBy("root")
+        .agg(F.min("rank").alias("rank"))
+        .select(F.col("rank.row").alias("kept"))
+    )
+    whole = documents.select(F.struct("*").alias("document"), row.alias("row"))
+    found = whole.join(kept, whole["row"] == kept["kept"], "left_semi").dropDuplicates(["row"])
+    return found.select("document.*")
