@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 BUCKET_BYTES = 32 << 20
 SEED = 29
+BUCKET, PLACE = "shuffle_bucket", "shuffle_place"
 
 
 def fisher_yates(n: int, seed: list[int]) -> np.ndarray:
@@ -37,48 +37,36 @@ def shuffle_to_shards(
 ) -> DataFrame:
     """Write the rows in random order to ``path`` and read them back with their shard and slot.
 
-    ``size`` is an expression for a row's bytes.  The result holds the columns
-    of ``rows`` in the struct ``row``, so that none can clash, with ``shard``
-    (0 to ``shards`` - 1) and ``slot``, the place in the shard, from 0.
+    ``size`` is an expression for a row's bytes.  The result has the columns of
+    ``rows`` and ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in the
+    shard, from 0; columns that had these names are replaced.
     """
     total = rows.agg(F.sum(F.expr(size))).first()[0] or 0
     n_buckets = int(total // bucket_bytes) + 1
-    place = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
-    scattered = rows.select(F.struct("*").alias("row"), place.alias("draw")).select(
-        F.pmod("draw", F.lit(n_buckets)).alias("bucket"), "draw", "row"
+    rows = rows.drop("shard", "slot", BUCKET, PLACE)
+    scattered = rows.withColumn(PLACE, F.xxhash64(F.lit(seed), F.monotonically_increasing_id())).withColumn(
+        BUCKET, F.pmod(PLACE, F.lit(n_buckets))
     )
 
     def shuffle_bucket(key: tuple, bucket: pa.Table) -> pa.Table:
-        stable = np.argsort(bucket["draw"].to_numpy(), kind="stable")  # whatever order the shuffle delivered
+        stable = np.argsort(bucket[PLACE].to_numpy(), kind="stable")  # whatever order the shuffle delivered
         order = stable[fisher_yates(bucket.num_rows, [seed, key[0].as_py()])]
-        shuffled = bucket.take(pa.array(order))
-        return pa.table(
-            {"bucket": shuffled["bucket"], "place": pa.array(np.arange(len(order))), "row": shuffled["row"]}
-        )
+        places = bucket.schema.get_field_index(PLACE)
+        return bucket.take(pa.array(order)).set_column(places, PLACE, pa.array(np.arange(len(order))))
 
-    schema = StructType(
-        [StructField("bucket", LongType()), StructField("place", LongType()), scattered.schema["row"]]
-    )
-    scattered.groupBy("bucket").applyInArrow(shuffle_bucket, schema).write.parquet(path)
+    scattered.groupBy(BUCKET).applyInArrow(shuffle_bucket, scattered.schema).write.parquet(path)
 
-    written = rows.sparkSession.read.schema(schema).parquet(path)
-    counts = written.groupBy("bucket").agg(F.count("*").alias("n"))
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    n_rows = counts.agg(F.sum("n")).first()[0] or 0
+    written = rows.sparkSession.read.schema(scattered.schema).parquet(path)
+    counts = written.groupBy(BUCKET).agg(F.count("*").alias("n"))
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(BUCKET, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    n_rows = written.count()
     each, longer = divmod(n_rows, shards)  # the first shards hold one row more
-    position = F.col("start") + F.col("place")
-    in_longer = position < longer * (each + 1)
+    position = F.col("start") + F.col(PLACE)
     rest = position - longer * (each + 1)
-    return (
-        written.join(starts, "bucket")
-        .select("row", position.alias("position"), in_longer.alias("in_longer"), rest.alias("rest"))
-        .select(
-            "row",
-            F.when(F.col("in_longer"), F.expr(f"position div {each + 1}"))
-            .otherwise(F.expr(f"{longer} + rest div {max(each, 1)}"))
-            .cast("int")
-            .alias("shard"),
-            F.when(F.col("in_longer"), F.col("position") % (each + 1)).otherwise(F.col("rest") % max(each, 1)).alias("slot"),
-        )
+    shard = F.when(rest < 0, F.floor(position / (each + 1))).otherwise(longer + F.floor(rest / max(each, 1)))
+    slot = F.when(rest < 0, position % (each + 1)).otherwise(rest % max(each, 1))
+    # One small row for each bucket of bucket_bytes, so this broadcast is a tiny share of the table.
+    return written.join(F.broadcast(starts), BUCKET).select(
+        *rows.columns, shard.cast("int").alias("shard"), slot.alias("slot")
     )

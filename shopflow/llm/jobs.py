@@ -58,9 +58,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         run_folder(spark, "shards"),
         SHARDS,
     )
-    text = F.coalesce("row.text", F.lit(""))
+    text = F.coalesce("text", F.lit(""))
     return shards.select(
-        "row.doc_id",
+        "doc_id",
         (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
