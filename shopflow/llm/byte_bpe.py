@@ -14,7 +14,9 @@ per text.  A null text has no ids, and an empty value decodes to no bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 # How the 50k vocabularies cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 NO_PAIR = 1 << 62
 
 
@@ -34,30 +36,40 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _LeftmostMinimum:
-    """A segment tree over positions: the smallest key, and among equals the leftmost."""
-
-    def __init__(self, keys: list[int]):
-        self.size = 1 << max(1, (len(keys) - 1).bit_length())
-        leaves = [key * self.size + i if key < NO_PAIR else NO_PAIR * self.size for i, key in enumerate(keys)]
-        self.tree = [0] * self.size + leaves + [NO_PAIR * self.size] * (self.size - len(keys))
-        for node in range(self.size - 1, 0, -1):
-            self.tree[node] = min(self.tree[2 * node], self.tree[2 * node + 1])
-
-    def update(self, position: int, key: int) -> None:
+    """A segment tree over positions: the smallest rank, and among equals the leftmost.
+
+    Each node holds rank and position in one number, the rank in front.
+    """
+
+    def __init__(self, ranks: list[int]):
+        self.size = size = 1 << max(1, (len(ranks) - 1).bit_length())
+        # All places without a pair look alike, so that taking one away seldom changes the nodes above.
+        leaves = [rank * size + i if rank != NO_PAIR else NO_PAIR for i, rank in enumerate(ranks)]
+        level = leaves + [NO_PAIR] * (size - len(ranks))
+        levels = [level]
+        while len(level) > 1:
+            level = list(map(min, level[::2], level[1::2]))
+            levels.append(level)
+        self.tree = [0]
+        for level in reversed(levels):
+            self.tree += level
+
+    def update(self, position: int, rank: int) -> None:
         tree, node = self.tree, position + self.size
-        tree[node] = key * self.size + position if key < NO_PAIR else NO_PAIR * self.size
+        low = tree[node] = rank * self.size + position if rank != NO_PAIR else NO_PAIR
         while node > 1:
+            other = tree[node ^ 1]
+            if other < low:
+                low = other
             node >>= 1
-            left, right = tree[2 * node], tree[2 * node + 1]
-            low = left if left < right else right
             if tree[node] == low:
                 break
             tree[node] = low
 
     def first(self) -> int | None:
-        """The position of the smallest key, or None when no pair is left."""
+        """The position of the smallest rank, or None when no pair is left."""
         low = self.tree[1]
-        return None if low >= NO_PAIR * self.size else low % self.size
+        return None if low == NO_PAIR else low % self.size
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -68,20 +80,22 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     end = list(range(1, n + 1))  # where the token that starts at a position ends
     before = list(range(-1, n - 1))  # where the token to the left of it starts
-    pairs = _LeftmostMinimum([ranks.get(piece[i : i + 2], NO_PAIR) for i in range(n - 1)])
+    rank_of = ranks.get
+    pairs = _LeftmostMinimum([rank_of(piece[i : i + 2], NO_PAIR) for i in range(n - 1)])
     while (at := pairs.first()) is not None:
         joined = end[at]
         end[at] = after = end[joined]
-        if joined < n - 1:
-            pairs.update(joined, NO_PAIR)
         if after < n:
+            pairs.update(joined, NO_PAIR)
             before[after] = at
-            pairs.update(at, ranks.get(piece[at : end[after]], NO_PAIR))
+            pairs.update(at, rank_of(piece[at : end[after]], NO_PAIR))
         else:
+            if joined < n - 1:
+                pairs.update(joined, NO_PAIR)
             pairs.update(at, NO_PAIR)
         left = before[at]
         if left >= 0:
-            pairs.update(left, ranks.get(piece[left:after], NO_PAIR))
+            pairs.update(left, rank_of(piece[left:after], NO_PAIR))
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : end[at]]])
@@ -109,12 +123,21 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.pieces.findall(text)))
 
 
+@cache
+def _encoder(pattern: str, digest: str) -> Encoder:
+    """The encoder of a vocabulary in this Python process; it keeps its pieces from task to task."""
+    return Encoder({}, pattern)
+
+
 def encode_text(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     """A function of a text column that returns its packed token ids."""
 
+    digest = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(ranks, pattern)
+        encoder = _encoder(pattern, digest)
+        encoder.ranks = ranks
         for texts in batches:
             yield pa.array([encoder.encode(text or "") for text in texts.to_pylist()], pa.binary())
 
