@@ -1,6 +1,6 @@
 """Approximate aggregates: sketches that merge on the map side and never hold a group whole.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per group and
+``hll_sketch_agg`` keeps a HyperLogLog sketch per group, exact and tiny while the group is small, and
 ``percentile_approx`` a quantile summary; both are combined partially before
 the shuffle, so a tier or a day with most of the rows costs one sketch per
 map task.
@@ -8,32 +8,37 @@ map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import month_start
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the buckets of a full distinct-count sketch; the standard error is below 1 %.
+DISTINCT_LOG_BUCKETS = 14
 # Accuracy of the quantile summaries (relative rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_buyers_per_product(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, log_buckets: int) -> Column:
+    """Estimated distinct non-NULL values; 0 for a group without any."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, log_buckets)), F.lit(0)).cast("double")
+
+
+def approx_distinct_buyers_per_product(fact: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     """Estimated distinct buyers per product and order month."""
     return (
         fact.filter(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("product_id", month_start("order_date").alias("month"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers"))
+        .agg(_distinct("user_id", log_buckets).alias("buyers"))
     )
 
 
-def approx_daily_active_buyers(orders_staged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_buyers(orders_staged: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     """Estimated distinct buyers per order day."""
     return (
         orders_staged.filter(F.col("order_date").isNotNull())
         .groupBy(F.to_date("order_date").alias("day"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers"))
+        .agg(_distinct("user_id", log_buckets).alias("buyers"))
     )
 
 

@@ -57,10 +57,11 @@ FEED_FIELDS = {
     ],
 }
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# The end is \z, as $ would also accept a line break after the value.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def feed_of(object_id: Column) -> Column:
