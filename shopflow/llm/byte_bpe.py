@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 # How the 50k vocabularies cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 NO_PAIR = 1 << 62
 
 
@@ -139,7 +139,7 @@ def encode_text(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         encoder = _encoder(pattern, digest)
         encoder.ranks = ranks
         for texts in batches:
-            yield pa.array([encoder.encode(text or "") for text in texts.to_pylist()], pa.binary())
+            yield pa.array([encoder.encode(text.as_py() or "") for text in texts], pa.binary())
 
     return encode
 
@@ -152,7 +152,7 @@ def decode_ids(ranks: dict[bytes, int]):
         tokens = {rank: token for token, rank in ranks.items()}
         for packed in batches:
             yield pa.array(
-                [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed.to_pylist()],
+                [b"".join(map(tokens.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in packed],
                 pa.binary(),
             )
 
