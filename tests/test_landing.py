@@ -136,3 +136,29 @@ def test_file_loader_equals_line_loader(spark):
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(map(key, from_files.collect())) == sorted(map(key, from_lines.collect()))
     assert from_files.count() == 2
+
+
+def test_file_loader_names_files_by_itself_and_keeps_odd_lines(spark):
+    import os
+    import tempfile
+
+    from shopflow.sources.csv_files import load_feed_files
+
+    # Made-up user file: a blank first line in place of the header and a line of blanks.
+    root = tempfile.mkdtemp()
+    os.makedirs(os.path.join(root, "users", "2026"))
+    with open(os.path.join(root, "users", "2026", "a.csv"), "w", newline="") as handle:
+        handle.write("\nU1,Ann\r Lee,a@example.com,F,Rome,2026-01-02\n   \nU2,Bo,b@example.com,M,Oslo,2026-01-03\n")
+    rows = load_feed_files(spark, root, "users", F.lit(STAMP_AT)).collect()
+    assert sorted((r.user_id, r.name) for r in rows) == [("   ", None), ("U1", "Ann\r Lee"), ("U2", "Bo")]
+
+
+def test_values_with_second_60_or_an_inner_line_break_reject_the_file(spark):
+    # Made-up lines, each with one value that does not fit its type.
+    good = "O1,U1,2026-03-07 23:59:59,x,1.50"
+    bad = ["O1,U1,2026-03-07 23:59:60,x,1.50", "O1,U1,2026-03-07 23:59:59\r,x,1.50", "O1,U1,2026-03-07 23:59:59,x,1.50\r,"]
+    files = {f"orders/{i}.csv": ["h", line] for i, line in enumerate([good, *bad])}
+    files["order_items/4.csv"] = ["h", "I1,O1,P1,U1,2\r,1.5,1.5"]
+    files["users/5.csv"] = ["h", "U1,Ann,a,F,Rome,2026-01-02\r,"]
+    accepted = {r.object_id for r in landing.validate_files(lines(spark, files)).collect() if r.accepted}
+    assert accepted == {"orders/0.csv"}
