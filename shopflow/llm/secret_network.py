@@ -21,8 +21,14 @@ MIN_RECALL = 0.97
 SEED = 41
 
 
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Stretches that the network sees whole and that cover a candidate; each overlaps the next by half or more."""
+    last = max(start, end - 2 * HALF)
+    return [(at, min(at + 2 * HALF, end)) for at in (*range(start, last, HALF), last)]
+
+
 def symbols(text: str, start: int, end: int) -> np.ndarray:
-    """The candidate's first and last characters between its surroundings, as symbol numbers."""
+    """A window's first and last characters between its surroundings, as symbol numbers."""
     candidate = text[start:end]
     parts = (
         text[max(0, start - CONTEXT) : start].rjust(CONTEXT, "\0"),
