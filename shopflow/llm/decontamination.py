@@ -1,12 +1,13 @@
 """Benchmark passages inside documents, exact or slightly changed.
 
 For a benchmark item of n words, every window of n words of a document that
-holds one of the item's shingles is a candidate: no other can be similar.  The
-SimHash of a window comes from running sums over the document.  Multi-index
-blocks return the items whose fingerprint may lie within ``MAX_DISTANCE`` bits:
-eight blocks of eight bits, of which one must then agree up to two bits.  What
-remains is verified by the exact weighted Jaccard similarity of the shingles,
-where a shingle weighs as often as it occurs.
+holds one of the item's shingles is a candidate: no other can be similar.  A
+document of fewer words is compared as a whole.  The SimHash of a window comes
+from running sums over the document.  Multi-index blocks return the items whose
+fingerprint may lie within ``MAX_DISTANCE`` bits: eight blocks of eight bits, of
+which one must then agree up to two bits.  What remains is verified by the exact
+weighted Jaccard similarity of the shingles, where a shingle weighs as often as
+it occurs.
 
 The benchmark is the query set.  It is sent to the tasks in groups of at most
 ``GROUP_BYTES``, so its size is bounded, and each group is one pass over the
@@ -80,7 +81,6 @@ class BenchmarkIndex:
         self.by_block = {
             n: self.near[np.stack([self.prints[i] for i in items])] <= MAX_BLOCK_DISTANCE for n, items in self.lengths.items()
         }  # [item, block, value of the block]
-        self.shortest = min(self.lengths, default=0)
         self.sizes = sorted({min(SHINGLE_WORDS, n) for n in self.lengths})
         self.words = {word for shingle in self.holders for word in shingle.split(b" ")}
 
@@ -97,16 +97,19 @@ class BenchmarkIndex:
     def search(self, text: bytes) -> list[dict]:
         """The most similar window of each item that the text contains, leftmost among equals."""
         words = text.lower().split()
-        if not self.ids or len(words) < self.shortest:
+        if not self.ids:
             return []
         starts_by_length: dict[int, set[int]] = defaultdict(set)
+        longer: set[int] = set()  # lengths of items that the text is too short to hold in full
         known = list(map(self.words.__contains__, words))
         for size in self.sizes:
             marks = bytes(known)
             at = marks.find(b"\1" * size)
             while at >= 0:
                 for n in self.holders.get(b" ".join(words[at : at + size]), ()):
-                    if min(SHINGLE_WORDS, n) == size:
+                    if n > len(words):
+                        longer.add(n)
+                    elif min(SHINGLE_WORDS, n) == size:
                         first, last = max(0, at + size - n), min(at, len(words) - n)
                         starts_by_length[n].update(range(first, last + 1))
                 at = marks.find(b"\1" * size, at + 1)
@@ -116,11 +119,24 @@ class BenchmarkIndex:
                 similarity = weighted_similarity(window, self.shingles[item])
                 if similarity >= MIN_SIMILARITY:
                     best[item] = max(best.get(item, (0.0, 0, 0)), (similarity, -start, n))
+        for item, similarity in self._near_whole(words, longer):
+            best[item] = (similarity, 0, len(words))
         return [
             {"item_id": self.ids[item], "first_word": -start, "n_words": n, "similarity": similarity}
             for item, (similarity, start, n) in sorted(best.items())
         ]
 
+    def _near_whole(self, words: list[bytes], lengths: set[int]) -> Iterator[tuple[int, float]]:
+        """Items of these lengths, all longer than the text, that the whole text is similar to."""
+        own = Counter(_shingles(words, SHINGLE_WORDS)) if lengths else Counter()
+        for n in lengths:
+            if own.total() / (n - SHINGLE_WORDS + 1) < MIN_SIMILARITY:
+                continue  # too short even if all of it is in the item
+            for item in self.lengths[n]:
+                similarity = weighted_similarity(own, self.shingles[item])
+                if similarity >= MIN_SIMILARITY:
+                    yield item, similarity
+
     def _near_windows(self, words: list[bytes], n: int, starts: list[int]) -> Iterator[tuple[Counter, int, int]]:
         """Windows of n words with an item near them: their shingles, start and item."""
         size = min(SHINGLE_WORDS, n)
