@@ -1,8 +1,8 @@
-"""A bigram language model of the corpus, as a weighted backoff automaton.
+"""A trigram language model of the corpus, as a weighted backoff automaton.
 
-A state is a word seen in training, an arc carries the smoothed probability of
-the next word after it, and a failure arc leads to the state without context at
-a fixed cost.  A text is scored in one traversal from left to right that carries
+A state is a pair of words or a word seen in training, or no context at all.  An
+arc carries the smoothed probability of the next word after it, and a failure
+arc leads to the state with one word of context less at a fixed cost.  A text is scored in one traversal from left to right that carries
 the state and adds up log-probabilities.
 
 The model grows with the corpus, so no machine holds it whole.  Documents are
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.texts import utf8
 from shopflow.session import run_folder
 
-# Share of a word's probability that comes from the word before it; the rest ignores the context.
+# Share of a word's probability that comes from all of a state's context; the rest is that of the next shorter one.
 CONTEXT_SHARE = 0.4
 BASE_PSEUDO_COUNT = 0.1
 BLOCK_BYTES = 6 << 20
@@ -46,10 +46,16 @@ class _Codes(dict):
         return code
 
 
+def _joined(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams from those of all their words but the last and of the last one."""
+    return (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + tokens
+
+
 class TokenBlock:
-    """The tokens of some texts and the hashes of their words and word pairs, by position.
+    """The tokens of some texts and the hashes of the words, pairs and triples that end there, by position.
 
-    The end token is also the context of a text's first word.
+    The end token is also the context of a text's first word.  That word ends no
+    triple; its pair stands in for it.
     """
 
     def __init__(self, texts: list[bytes]):
@@ -64,9 +70,11 @@ class TokenBlock:
         self.lengths = np.array(lengths, dtype=np.int64)
         self.ends = self.lengths.cumsum()
         # The last token of a text is its end token, and so is the one before its first word.
-        before = np.concatenate([hashes[:1], tokens[:-1]])
-        pairs = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + tokens
-        self.keys = np.concatenate([tokens, pairs])
+        pairs = _joined(np.roll(tokens, 1), tokens)
+        self.first = np.zeros(len(tokens), dtype=bool)
+        self.first[self.ends - self.lengths] = True
+        triples = np.where(self.first, pairs, _joined(np.roll(pairs, 1), tokens))
+        self.keys = np.concatenate([tokens, pairs, triples])
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -101,41 +109,47 @@ class TokenTotals:
 class BackoffAutomaton:
     """The states and arcs that the texts of a block reach, by the position of the token they read."""
 
-    def __init__(self, word_counts: np.ndarray, pair_counts: np.ndarray, totals: TokenTotals):
+    def __init__(self, words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, first: np.ndarray, totals: TokenTotals):
         n = max(totals.tokens, 1)
         unseen = totals.discount * totals.distinct / n if totals.distinct else 1.0
-        self.known = word_counts > 0
-        plain = np.where(self.known, (word_counts - totals.discount) / n, unseen)
+        self.known = words > 0
+        plain = np.where(self.known, (words - totals.discount) / n, unseen)
         # The end token closes every text, so the count before a first word is that of the end token too.
-        context = np.concatenate([word_counts[-1:], word_counts[:-1]])
-        after = CONTEXT_SHARE * pair_counts / np.maximum(context, 1) + (1 - CONTEXT_SHARE) * plain
-        self.plain_arcs = np.log10(plain).tolist()
-        self.context_arcs = np.where(pair_counts > 0, np.log10(after), np.nan).tolist()
-        self.is_state = self.known.tolist()
+        after_word = CONTEXT_SHARE * pairs / np.maximum(np.roll(words, 1), 1) + (1 - CONTEXT_SHARE) * plain
+        after_pair = CONTEXT_SHARE * triples / np.maximum(np.roll(pairs, 1), 1) + (1 - CONTEXT_SHARE) * after_word
+        # By the number of words in the state; NaN where it has no arc for the token.
+        self.arcs = [
+            np.log10(plain).tolist(),
+            np.where(pairs > 0, np.log10(after_word), np.nan).tolist(),
+            np.where((triples > 0) & ~first, np.log10(after_pair), np.nan).tolist(),
+        ]
+        # The words in the state after each token: the longest context that training has seen.
+        self.reached = np.where(pairs > 0, 2, self.known).tolist()
         self.failure = float(np.log10(1 - CONTEXT_SHARE))
 
     def score(self, start: int, end: int) -> float:
         """log10 probability of the tokens from start to end, read from left to right."""
-        total, in_state = 0.0, self.is_state[end - 1]
+        arcs, reached, failure = self.arcs, self.reached, self.failure
+        total, state = 0.0, min(reached[end - 1], 1)  # the end token alone
         for at in range(start, end):
-            arc = self.context_arcs[at]
-            if arc == arc:  # not NaN: the state has an arc for this token
-                total += arc
-            elif in_state:
-                total += self.failure + self.plain_arcs[at]
-            else:
-                total += self.plain_arcs[at]
-            in_state = self.is_state[at]
+            arc = arcs[state][at]
+            while arc != arc:
+                total += failure
+                state -= 1
+                arc = arcs[state][at]
+            total += arc
+            state = reached[at]
         return total
 
 
 def _count_block(key: tuple, documents: pa.Table, n_buckets: int) -> Iterator[tuple]:
-    """Training counts of a block's words and pairs, with a zero for those that only held-out texts have."""
+    """Training counts of a block's n-grams, with a zero for those that only held-out texts have."""
     held_out = np.array(documents["held_out"].to_pylist(), dtype=bool)
     block = TokenBlock(utf8(documents["text"]))
     keys, where = np.unique(block.keys, return_inverse=True)
     trains = np.repeat(~held_out, block.lengths)
-    counts = np.bincount(where, weights=np.concatenate([trains, trains]), minlength=len(keys)).astype(np.uint32)
+    weights = np.concatenate([trains, trains, trains & ~block.first])
+    counts = np.bincount(where, weights=weights, minlength=len(keys)).astype(np.uint32)
     is_word = np.zeros(len(keys), dtype=bool)
     is_word[where[: len(trains)]] = True
     edges = _bucket_edges(keys, n_buckets)
@@ -182,8 +196,8 @@ def _score_block(documents: pa.Table, totals: pa.Table, corpus: TokenTotals) ->
     _, where = np.unique(block.keys, return_inverse=True)
     answers = sorted(zip(totals["bucket"].to_pylist(), totals["counts"].to_pylist()))
     counts = np.concatenate([np.frombuffer(answer, np.uint64) for _, answer in answers])[where].astype(np.float64)
-    words, pairs = counts[: len(where) // 2], counts[len(where) // 2 :]
-    automaton = BackoffAutomaton(words, pairs, corpus)
+    words, pairs, triples = counts.reshape(3, -1)
+    automaton = BackoffAutomaton(words, pairs, triples, block.first, corpus)
     starts = block.ends - block.lengths
     denominator = corpus.tokens + BASE_PSEUDO_COUNT * (corpus.distinct + 1)
     base = np.add.reduceat(np.log10((words + BASE_PSEUDO_COUNT) / denominator), starts)

@@ -87,20 +87,25 @@ def test_language_model_equals_a_direct_computation(make_documents, odd_rows):
     got = language_model_scores(documents).collect()
     texts = [[None, *(text or "").encode().lower().split(), None] for _, text in rows]
     trains = [(doc_id or 0) % 5 != 0 for doc_id, _ in rows]
-    words, pairs = Counter(), Counter()
+    words, pairs, triples = Counter(), Counter(), Counter()
     for tokens, train in zip(texts, trains):
         if train:
             words.update(tokens[1:])
             pairs.update(zip(tokens, tokens[1:]))
+            triples.update(zip(tokens, tokens[1:], tokens[2:]))
     n, v = words.total(), len(words)
     once, twice = (sum(c == k for c in words.values()) for k in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.5
     expected = Counter()
     for (doc_id, _), tokens in zip(rows, texts):
         base = score = 0.0
-        for before, word in zip(tokens, tokens[1:]):
-            plain = (words[word] - discount) / n if word in words else discount * v / n
-            score += math.log10(0.4 * pairs[before, word] / words[before] + 0.6 * plain if before in words else plain)
+        for at, (before, word) in enumerate(zip(tokens, tokens[1:])):
+            p = (words[word] - discount) / n if word in words else discount * v / n
+            if before in words:
+                p = 0.4 * pairs[before, word] / words[before] + 0.6 * p
+            if at and (tokens[at - 1], before) in pairs:
+                p = 0.4 * triples[tokens[at - 1], before, word] / pairs[tokens[at - 1], before] + 0.6 * p
+            score += math.log10(p)
             base += math.log10((words[word] + 0.1) / (n + 0.1 * (v + 1)))
         expected[doc_id, len(tokens) - 1, n, round(base, 4), round(score, 4)] += 1
     assert Counter((r.doc_id, r.n_tokens, r.train_tokens, round(r.base_score, 4), round(r.score, 4)) for r in got) == expected
