@@ -13,8 +13,10 @@ are summed by n-gram, not by word or context, so frequent words cause no large
 groups.  N-grams are told apart by 64-bit hashes.
 
 Words are cut at ASCII white space after lower-casing A-Z, and every text ends
-with an end token; a null text has just that.  A row is placed by a hash of its
-id and text, so copies spread over the blocks unless their ids are equal too.
+with an end token; a null text has just that.  A block is a run of rows as the
+input returns them, so equal rows spread over the blocks like any others.  The
+blocks are written once, and both passes read them from there: it does not
+matter if the input returns its rows in another order the next time.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +38,46 @@ from shopflow.session import run_folder
 # Share of a word's probability that comes from all of a state's context; the rest is that of the next shorter one.
 CONTEXT_SHARE = 0.4
 BASE_PSEUDO_COUNT = 0.1
-BLOCK_BYTES = 6 << 20
-BUCKET_BYTES = 24 << 20
+BLOCK_BYTES = 4 << 20
+ROW_OVERHEAD = 16
+BUCKET_BYTES = 16 << 20
+
+
+def _packed_rows(batches: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        for batch in batches:
+            stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked_rows(packed: pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+BLOCKS = pa.schema([("block", pa.int64()), ("documents", pa.binary())])
+
+
+def deal_to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows that reach ``block_bytes`` with their last one, each packed into one row with a number of its own."""
+    task = TaskContext.get()
+    block, size, rows = (task.partitionId() if task else 0) << 32, 0, []
+
+    def packed() -> pa.RecordBatch:
+        return pa.record_batch([pa.array([block], pa.int64()), pa.array([_packed_rows(rows)], pa.binary())], schema=BLOCKS)
+
+    for batch in batches:
+        start = 0
+        for at, length in enumerate(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist(), 1):
+            size += length + ROW_OVERHEAD
+            if size >= block_bytes:
+                rows.append(batch.slice(start, at - start))
+                yield packed()
+                block, size, rows, start = block + 1, 0, [], at
+        if start < batch.num_rows:
+            rows.append(batch.slice(start))
+    if rows:
+        yield packed()
 
 
 class _Codes(dict):
@@ -142,7 +184,7 @@ class BackoffAutomaton:
         return total
 
 
-def _count_block(key: tuple, documents: pa.Table, n_buckets: int) -> Iterator[tuple]:
+def _count_block(number: int, documents: pa.Table, n_buckets: int) -> Iterator[tuple]:
     """Training counts of a block's n-grams, with a zero for those that only held-out texts have."""
     held_out = np.array(documents["held_out"].to_pylist(), dtype=bool)
     block = TokenBlock(utf8(documents["text"]))
@@ -156,7 +198,7 @@ def _count_block(key: tuple, documents: pa.Table, n_buckets: int) -> Iterator[tu
     for bucket, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
         if end > start:
             part = slice(start, end)
-            yield bucket, key[0].as_py(), _pack(keys[part]), counts[part].tobytes(), np.packbits(is_word[part]).tobytes()
+            yield bucket, number, _pack(keys[part]), counts[part].tobytes(), np.packbits(is_word[part]).tobytes()
 
 
 COUNTS = pa.schema(
@@ -225,18 +267,21 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks, n_buckets = int(size // BLOCK_BYTES) + 1, int(size // BUCKET_BYTES) + 1
+    n_buckets = int(size // BUCKET_BYTES) + 1
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    placed = documents.select(
-        "doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
-    )
-
-    def count(key: tuple, rows: pa.Table) -> pa.Table:
-        return _table(list(_count_block(key, rows, n_buckets)), COUNTS)
-
-    counts = placed.groupBy("block").applyInArrow(
-        count, "bucket int, block long, keys binary, counts binary, words binary"
-    )
+    dealt = run_folder(spark, "language-model-blocks")
+    documents.select("doc_id", "text", "held_out").mapInArrow(deal_to_blocks, "block long, documents binary").write.option(
+        "compression", "none"
+    ).parquet(dealt)
+    blocks = spark.read.schema("block long, documents binary").parquet(dealt)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed in zip(batch["block"], batch["documents"]):
+                rows = list(_count_block(number.as_py(), _unpacked_rows(packed.as_buffer()), n_buckets))
+                yield from _table(rows, COUNTS).to_batches()
+
+    counts = blocks.mapInArrow(count, "bucket int, block long, keys binary, counts binary, words binary")
     path = run_folder(spark, "language-model")
     counts.groupBy("bucket").applyInArrow(_add_up, "bucket int, block long, counts binary").write.option(
         "compression", "zstd"
@@ -245,11 +290,11 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     summaries = [np.frombuffer(bytes(row.counts), np.uint64) for row in totals.where("block is null").collect()]
     corpus = TokenTotals(*(int(x) for x in np.sum(summaries, axis=0))) if summaries else TokenTotals(0, 0, 0, 0)
 
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(rows, answers, corpus)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_block(_unpacked_rows(block["documents"][0].as_buffer()), answers, corpus)
 
     return (
-        placed.groupBy("block")
+        blocks.groupBy("block")
         .cogroup(totals.where("block is not null").groupBy("block"))
         .applyInArrow(
             score,

@@ -7,11 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.external_shuffle import fisher_yates, shuffle_to_shards
-from shopflow.llm.language_model import language_model_scores
+from shopflow.llm.language_model import deal_to_blocks, language_model_scores
 from shopflow.llm.quality_classifier import document_statistics, fit_quality_model, isotonic, quality_score
 from shopflow.llm.simhash import near_duplicates, near_links, one_of_each_group, plan_pigeonhole, simhash
 from shopflow.session import run_folder
@@ -112,6 +113,15 @@ def test_language_model_equals_a_direct_computation(make_documents, odd_rows):
     assert language_model_scores(documents.limit(0)).count() == 0
 
 
+def test_equal_rows_spread_over_the_blocks_of_the_language_model():
+    rows = pa.record_batch({"doc_id": [7] * 900 + [8], "text": ["the same text"] * 900 + [None]})
+    dealt = list(deal_to_blocks(iter([rows.slice(0, 500), rows.slice(500)]), 2900))
+    runs = [pa.ipc.open_stream(block["documents"][0].as_buffer()).read_all() for block in dealt]
+    assert [run.num_rows for run in runs] == [100] * 9 + [1]
+    assert pa.concat_tables(runs).to_pylist() == rows.to_pylist()
+    assert len({block["block"][0].as_py() for block in dealt}) == len(dealt)
+
+
 def test_quality_scores_separate_held_out_documents(make_documents, odd_rows):
     # Made-up labels: prose is good, shouted text is not.
     rows = [(i, prose(i) if i % 3 else prose(i).upper()) for i in range(600)]
