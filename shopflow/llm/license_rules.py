@@ -1,7 +1,9 @@
 """Signatures of software and content licences.
 
 A signature is a phrase of lower-case words without punctuation.  ``a|b`` is
-either word and ``a?`` an optional one.  Each has a keyword, a word that stands
+either word and ``a?`` an optional one.  Of ``a ... b`` only b is the match, which
+follows a, perhaps after other names that are joined to it by "or" or "and".
+Each has a keyword, a word that stands
 in every match, so that a text without it need not be searched.
 """
 
@@ -64,6 +66,13 @@ FAMILIES = (
     ("bsd-4-clause", "bsd 4|four clause license?", "bsd", ""),
 )
 
+# Families whose abbreviation with a version names nothing else, and those for which it does without one too.
+ABBREVIATED = ("gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "cddl", "eupl")
+ABBREVIATED_ALONE = ("gpl", "lgpl", "agpl")
+
+# Identifiers of licences that have no family above, as they stand after "SPDX-License-Identifier:".
+OTHER_IDENTIFIERS = (("unlicense", "unlicense"), ("cc0-1.0", "cc0 1 0"), ("0bsd", "0bsd"))
+
 # Creative Commons conditions with their abbreviations and their full names.
 CREATIVE_COMMONS = (
     ("by", "attribution"),
@@ -95,6 +104,7 @@ SENTENCES = (
 # Every signature has one of these words; a text with none of them is done after one search.
 COMMON_GROUND = (
     "licen[cs]e|cc0?|commons|bsd|hereby|redistribut(?:e|ion)|endorse|permission|unencumbered|domain|warranty|reserved"
+    "|apache|mit|(?:[al]?g|[em]|eu)pl(?:v?[1-3])?|(?:gfdl|cddl)(?:v?1)?"
 )
 
 GRANT = "licensed|released|distributed|available|published|provided under the? terms? of? the?"
@@ -111,23 +121,60 @@ class Signature:
     strength: float
 
 
+def _number(version: str, before: str = "") -> str:
+    """The words of a version, with or without a v; ``before`` is joined to the first."""
+    major, *minor = version.split(".")
+    first = f"{major}|v{major}" if not before else f"{before}{major}"
+    return " ".join([first, *("0?" if part == "0" else part for part in minor or ["0"])])
+
+
+def _abbreviations(label: str, versions: str) -> list[tuple[str, str, str, bool]]:
+    """GPL, GPL-3.0, GPL version 3, GPLv3 and GPL3."""
+    found = [(label, f"gnu? {label}", label, False)] if label in ABBREVIATED_ALONE else []
+    for version in versions.split():
+        found.append((f"{label}-{version}", f"gnu? {label} version|v? {_number(version)}", label, True))
+        for joined in (label, f"{label}v"):
+            phrase = _number(version, joined)
+            found.append((f"{label}-{version}", f"gnu? {phrase}", phrase.split()[0], True))
+    return found
+
+
+def _identifiers() -> list[tuple[str, str]]:
+    """Labels and words of the identifiers in SPDX lines."""
+    found = list(OTHER_IDENTIFIERS)
+    for label, versions in dict.fromkeys((label, versions) for label, _, _, versions in FAMILIES):
+        words = label.replace("-", " ")
+        found += [(f"{label}-{version}", f"{words} {_number(version)}") for version in versions.split()] or [(label, words)]
+    for short, _ in CREATIVE_COMMONS:
+        for version in CREATIVE_COMMONS_VERSIONS.split():
+            found.append((f"cc-{short.replace(' ', '-')}-{version}", f"cc {short} {_number(version)}"))
+    return found
+
+
 def signatures() -> list[Signature]:
-    """Every signature: sentences first, then grants, versions and plain names."""
+    """Every signature: sentences first, then identifiers, grants, versions and plain names."""
     named = []  # label, phrase, keyword, whether it has a version
     for label, name, keyword, versions in FAMILIES:
         named.append((label, name, keyword, False))
         for version in versions.split():
-            number = version.replace(".0", " 0?").replace(".", " ")
-            named.append((f"{label}-{version}", f"{name} version|v? {number}", keyword, True))
-            if " " not in number:
-                named.append((f"{label}-{version}", f"{name} v{number}", keyword, True))
+            named.append((f"{label}-{version}", f"{name} version|v? {_number(version)}", keyword, True))
+        if label in ABBREVIATED:
+            named += _abbreviations(label, versions)
+    for version in ("1.0", "1.1", "2.0"):
+        # Apache is a web server too, so its number counts beside the word licence only.
+        named.append((f"apache-{version}", f"apache {_number(version)} license|licence", "apache", True))
+        named.append((f"apache-{version}", f"license|licence apache {_number(version)}", "apache", True))
     for short, full in CREATIVE_COMMONS:
         label = "cc-" + short.replace(" ", "-")
         for phrase, keyword in ((f"cc {short}", "cc"), (f"creative commons {full}", "commons")):
             named.append((label, phrase, keyword, False))
             for version in CREATIVE_COMMONS_VERSIONS.split():
-                named.append((f"{label}-{version}", f"{phrase} {version.replace('.', ' ')}", keyword, True))
+                major, minor = version.split(".")
+                named.append((f"{label}-{version}", f"{phrase} {major}|v{major} {minor}", keyword, True))
     found = [Signature(label, phrase, keyword, 0, 1.0) for label, phrase, keyword in SENTENCES]
+    found += [Signature(label, f"spdx license identifier ... {words}", "spdx", 0, 1.0) for label, words in _identifiers()]
+    found.append(Signature("apache-2.0", f"{GRANT} apache {_number('2.0')}", "apache", 1, 0.95))
+    found.append(Signature("mit", f"{GRANT} mit", "mit", 2, 0.9))
     for label, phrase, keyword, exact in named:
         found.append(Signature(label, f"{GRANT} {phrase}", keyword, 1 if exact else 2, 0.95 if exact else 0.9))
         found.append(Signature(label, phrase, keyword, 3 if exact else 4, 0.8 if exact else 0.6))
@@ -136,6 +183,10 @@ def signatures() -> list[Signature]:
 
 def phrase_pattern(phrase: str) -> str:
     """The regular expression of a phrase over a text in which every word has a blank of its own on either side."""
+    before, apart, phrase = phrase.rpartition(" ... ")
+    if apart:
+        match = phrase_pattern(phrase)
+        return rf"{match}(?<={phrase_pattern(before)}(?:[\w ]{{1,100}} (?:or|and) )?{match})"
     out = []
     for word in phrase.split():
         optional = word.endswith("?")
