@@ -16,18 +16,24 @@ from shopflow.llm.byte_bpe import decode_ids, encode_text, read_ranks
 from shopflow.llm.decontamination import contaminated_passages
 from shopflow.llm.external_shuffle import shuffle_to_shards
 from shopflow.llm.language_model import language_model_scores
+from shopflow.llm.lexical_index import build_index
 from shopflow.llm.license_scan import scan_licenses
 from shopflow.llm.quality_classifier import document_statistics, fit_quality_model, quality_score
 from shopflow.llm.quality_rules import language_references, quality_verdict
+from shopflow.llm.ranked_search import search
 from shopflow.llm.secret_scan import secret_spans, train_secret_network
 from shopflow.llm.simhash import near_duplicates
 from shopflow.llm.texts import id_remainder, read_documents
+from shopflow.llm.vectors import usable_vectors
+from shopflow.llm.whitening import fit_whitening, whiten
 from shopflow.session import run_folder
 from shopflow.sources.tables import table_path
 
 SHARDS = 40
 ROW_OVERHEAD = 16
 GOOD_QUALITY = 0.7
+WHITENED_AXES = 8
+BEST_DOCUMENTS = 50
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,3 +144,39 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(patterned), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the eight main axes of all of them, in fixed-point steps of 1/1024.
+
+    ``deviation`` is the exact squared distance from the mean, times the square
+    of the row count; it is null where a long can't hold it.
+    """
+    embeddings = spark.read.parquet(table_path(folder, "embeddings")).select("vec_id", "embedding")
+    steps = usable_vectors(embeddings, "embedding").select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000).alias("steps")
+    )
+    fitted, identity_error = fit_whitening(steps, "steps", WHITENED_AXES)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None or not len(fitted.variances):
+        return spark.createDataFrame([], schema)
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in fitted.sums])
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    from_mean = F.zip_with("steps", sums, lambda x, total: F.try_subtract(F.try_multiply(F.lit(fitted.n).cast("long"), x), total))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    placed = steps.select("vec_id", deviation.alias("deviation"), F.posexplode(whiten(fitted)("steps")).alias("axis", "whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(shares, F.col("axis") + 1).alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def documents_ranked_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by its words."""
+    index = build_index(read_documents(spark, folder), run_folder(spark, "lexical-index"))
+    return search(index, spark.read.parquet(table_path(folder, "benchmark")), BEST_DOCUMENTS)
