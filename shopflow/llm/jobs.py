@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.byte_bpe import decode_ids, encode_text, read_ranks
 from shopflow.llm.decontamination import contaminated_passages
+from shopflow.llm.embedding_duplicates import near_duplicate_vectors
 from shopflow.llm.external_shuffle import shuffle_to_shards
 from shopflow.llm.language_model import language_model_scores
 from shopflow.llm.lexical_index import build_index
@@ -180,3 +181,9 @@ def documents_ranked_for_benchmark_items(spark: SparkSession, folder: str) -> Da
     """The fifty documents that match each benchmark item best by its words."""
     index = build_index(read_documents(spark, folder), run_folder(spark, "lexical-index"))
     return search(index, spark.read.parquet(table_path(folder, "benchmark")), BEST_DOCUMENTS)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, whatever its label."""
+    embeddings = spark.read.parquet(table_path(folder, "embeddings"))
+    return near_duplicate_vectors(embeddings.select("vec_id", F.col("embedding").alias("vector")))

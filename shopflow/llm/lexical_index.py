@@ -116,7 +116,7 @@ def index_texts(texts: list[bytes]) -> dict[str, bytes]:
     }
 
 
-def build_index(documents: DataFrame, path: str) -> DataFrame:
+def build_index(documents: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write the index of all rows of ``doc_id`` and ``text`` to ``path`` and read it back.
 
     One row for each shard: ``ids``, ``n_documents`` with a term, ``n_terms`` with repeats, and the ``FIELDS``.
@@ -125,7 +125,7 @@ def build_index(documents: DataFrame, path: str) -> DataFrame:
     schema = f"ids array<{id_type}>, n_documents long, n_terms long, " + ", ".join(f"{name} binary" for name in FIELDS)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs_of_rows(batches, SHARD_BYTES):
+        for rows in runs_of_rows(batches, shard_bytes):
             rows = rows.take(pc.sort_indices(rows["doc_id"])).combine_chunks()
             ids = rows["doc_id"].combine_chunks()
             fields = index_texts(utf8(rows["text"]))
