@@ -1,10 +1,10 @@
 """Signatures of software and content licences.
 
 A signature is a phrase of lower-case words without punctuation.  ``a|b`` is
-either word and ``a?`` an optional one.  Of ``a ... b`` only b is the match, which
-follows a, perhaps after other names that are joined to it by "or" or "and".
-Each has a keyword, a word that stands
-in every match, so that a text without it need not be searched.
+either word and ``a?`` an optional one.  Of ``a ... b`` only b is the match: an
+identifier that ``identifier_chain`` finds in a line which starts with a.  Each has
+a keyword, a word that stands in every match, so that a text without it need not
+be searched.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ FAMILIES = (
     ("ncsa", "university of illinois ncsa open source license", "ncsa", ""),
     ("postgresql", "postgresql license", "postgresql", ""),
     ("mit", "mit|expat license", "license", ""),
+    ("mit", "mit|expat licence", "licence", ""),
     ("x11", "x11 license", "x11", ""),
     ("isc", "isc license", "isc", ""),
     ("zlib", "zlib license", "zlib", ""),
@@ -181,12 +182,28 @@ def signatures() -> list[Signature]:
     return found
 
 
+# Stands before the first word of an identifier in an SPDX line.
+IDENTIFIED = "\x01"
+
+
+def identifier_chain() -> str:
+    """The regular expression of one more identifier in an SPDX line, as groups of what joins it and its own words.
+
+    It follows the line's label, or the identifier before it and "or" or "and".
+    Only known identifiers count, so prose after the last one adds nothing.
+    """
+    longest_first = sorted({words for _, words in _identifiers()}, key=lambda words: (-len(words.split()), words))
+    known = "|".join(phrase_pattern(words)[1:] for words in longest_first)
+    later = "(?: only | or  later )?"
+    exception = r"(?: with (?: \w+ ){1,3} exception (?: \d+ ){0,2})?"
+    return rf"((?<= spdx  license  identifier )|(?<!^)\G (?:or|and) ) ((?:{known}){later}{exception})"
+
+
 def phrase_pattern(phrase: str) -> str:
     """The regular expression of a phrase over a text in which every word has a blank of its own on either side."""
-    before, apart, phrase = phrase.rpartition(" ... ")
-    if apart:
-        match = phrase_pattern(phrase)
-        return rf"{match}(?<={phrase_pattern(before)}(?:[\w ]{{1,100}} (?:or|and) )?{match})"
+    _, identified, phrase = phrase.rpartition(" ... ")
+    if identified:
+        return f" {IDENTIFIED}{phrase_pattern(phrase)[1:]}"
     out = []
     for word in phrase.split():
         optional = word.endswith("?")

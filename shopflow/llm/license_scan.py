@@ -16,10 +16,19 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopflow.llm.license_rules import COMMON_GROUND, NAMED, Signature, phrase_pattern, signatures
+from shopflow.llm.license_rules import (
+    COMMON_GROUND,
+    IDENTIFIED,
+    NAMED,
+    Signature,
+    identifier_chain,
+    phrase_pattern,
+    signatures,
+)
 
 NOTHING_FOUND = "array<struct<start:bigint,before_end:bigint,priority:int,label:string,strength:double>>"
 SUMMARY = ("n_base", "first_word", "last_word", "base_labels", "labels", "score")
+SPDX = " spdx "
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -131,12 +140,15 @@ def license_places(spaced: Column, rules: list[Signature] | None = None) -> Colu
 
     def search(text: Column) -> Column:
         present = F.filter(F.array(*[F.lit(f" {k} ") for k in keywords]), lambda keyword: F.contains(text, keyword))
+        identified = F.when(
+            F.contains(text, F.lit(SPDX)), F.regexp_replace(text, identifier_chain(), f"$1 {IDENTIFIED}$2")
+        )
         return _once(
-            present,
-            lambda found: F.flatten(
+            F.struct(present.alias("keywords"), identified.alias("identified")),
+            lambda known: F.flatten(
                 F.transform(
-                    F.filter(table, lambda rule: F.array_contains(found, rule["keyword"])),
-                    lambda rule: _places(text, rule),
+                    F.filter(table, lambda rule: F.array_contains(known["keywords"], rule["keyword"])),
+                    lambda rule: _places(F.when(rule["keyword"] == SPDX, known["identified"]).otherwise(text), rule),
                 )
             ),
         )
