@@ -106,11 +106,11 @@ def _calibrate(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def train(x: np.ndarray, labels: np.ndarray, has_digit: np.ndarray) -> SecretNetwork:
+def train(x: np.ndarray, labels: np.ndarray, forms: np.ndarray, has_digit: np.ndarray) -> SecretNetwork:
     """Fit on three quarters of the findings; the rest set the calibration and the thresholds.
 
     Each threshold is the highest that still finds ``MIN_RECALL`` of the secrets
-    of its kind.  A kind without secrets to learn from is never reported.
+    of its kind in every form.  A kind without secrets to learn from is never reported.
     """
     rng = np.random.default_rng(SEED)
     network = SecretNetwork(
@@ -130,7 +130,8 @@ def train(x: np.ndarray, labels: np.ndarray, has_digit: np.ndarray) -> SecretNet
     p = network.probability(x[held])
     thresholds = []
     for kind in (False, True):
-        secrets = np.sort(p[(labels[held] > 0) & (has_digit[held] == kind)])
-        thresholds.append(float(secrets[int((1 - MIN_RECALL) * len(secrets))]) if len(secrets) else 1.1)
+        secret = (labels[held] > 0) & (has_digit[held] == kind)
+        scores = [np.sort(p[secret & (forms[held] == form)]) for form in np.unique(forms[held][secret])]
+        thresholds.append(min((float(found[int((1 - MIN_RECALL) * len(found))]) for found in scores), default=1.1))
     network.thresholds = (thresholds[0], thresholds[1])
     return network
