@@ -5,7 +5,7 @@ are merged pair by pair, always the leftmost pair of lowest rank.  A segment
 tree over the byte positions holds the rank of the pair that starts at each
 position; its root names the next merge, and a merge updates three leaves, so
 a piece of n bytes costs O(n log n) however long it is.  Pieces repeat a lot,
-so each Python worker remembers the ids of those it has met.
+so each task remembers the ids of those it has met.
 
 Ids are stored as little-endian unsigned 32-bit integers in one binary value
 per text.  A null text has no ids, and an empty value decodes to no bytes.
@@ -14,9 +14,7 @@ per text.  A null text has no ids, and an empty value decodes to no bytes.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -123,27 +121,37 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.pieces.findall(text)))
 
 
-@cache
-def _encoder(pattern: str, digest: str) -> Encoder:
-    """The encoder of a vocabulary in this Python process; it keeps its pieces from task to task."""
-    return Encoder({}, pattern)
-
-
 def encode_text(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     """A function of a text column that returns its packed token ids."""
 
-    digest = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
-
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(pattern, digest)
-        encoder.ranks = ranks
+        encoder = Encoder(ranks, pattern)
         for texts in batches:
             yield pa.array([encoder.encode(text.as_py() or "") for text in texts], pa.binary())
 
     return encode
 
 
+def _decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode_and_decode(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    """A function of a text column that returns its packed token ids (``ids``) and what they stand for (``decoded``)."""
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(ranks, pattern)
+        tokens = {rank: token for token, rank in ranks.items()}
+        for texts in batches:
+            ids = [encoder.encode(text.as_py() or "") for text in texts]
+            columns = [pa.array(ids, pa.binary()), pa.array((_decoded(packed, tokens) for packed in ids), pa.binary())]
+            yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    return encode
+
+
 def decode_ids(ranks: dict[bytes, int]):
     """A function of a column of packed token ids that returns the bytes they stand for."""
 
@@ -151,9 +159,6 @@ def decode_ids(ranks: dict[bytes, int]):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in ranks.items()}
         for packed in batches:
-            yield pa.array(
-                [b"".join(map(tokens.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in packed],
-                pa.binary(),
-            )
+            yield pa.array([_decoded(ids.as_py() or b"", tokens) for ids in packed], pa.binary())
 
     return decode

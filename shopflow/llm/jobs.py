@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.byte_bpe import decode_ids, encode_text, read_ranks
+from shopflow.llm.byte_bpe import encode_and_decode, read_ranks
 from shopflow.llm.decontamination import contaminated_passages
 from shopflow.llm.embedding_duplicates import near_duplicate_vectors
 from shopflow.llm.external_shuffle import shuffle_to_shards
@@ -87,13 +87,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return (
         read_documents(spark, folder)
-        .select("doc_id", encode_text(ranks)("text").alias("ids"))
-        .select("doc_id", "ids", decode_ids(ranks)("ids").alias("decoded"))
+        .select("doc_id", encode_and_decode(ranks)("text").alias("coded"))
         .select(
             "doc_id",
-            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-            F.sha2("ids", 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
+            (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("coded.ids", 256).alias("ids_sha256"),
+            F.sha2("coded.decoded", 256).alias("decoded_sha256"),
         )
     )
 

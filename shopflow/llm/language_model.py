@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ def _joined(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 class TokenBlock:
-    """The tokens of some texts and the hashes of the words, pairs and triples that end there, by position.
+    """The tokens of some texts and the hashes of the n-grams that end there, by position.
 
     The end token is also the context of a text's first word.  That word ends no
     triple; its pair stands in for it.
@@ -108,24 +109,37 @@ class TokenBlock:
             sequence.append(0)
             lengths.append(len(words) + 1)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, (b"", *codes)), dtype=np.uint64, count=len(codes) + 1)
-        tokens = hashes[np.array(sequence, dtype=np.int64)]
+        self.tokens = hashes[np.array(sequence, dtype=np.int64)]
         self.lengths = np.array(lengths, dtype=np.int64)
         self.ends = self.lengths.cumsum()
-        # The last token of a text is its end token, and so is the one before its first word.
-        pairs = _joined(np.roll(tokens, 1), tokens)
-        self.first = np.zeros(len(tokens), dtype=bool)
+        self.first = np.zeros(len(self.tokens), dtype=bool)
         self.first[self.ends - self.lengths] = True
-        triples = np.where(self.first, pairs, _joined(np.roll(pairs, 1), tokens))
-        self.keys = np.concatenate([tokens, pairs, triples])
+
+    def orders(self) -> Iterator[np.ndarray]:
+        """Hashes of words, pairs and triples, one kind after the other, so that only one is held at a time."""
+        yield self.tokens
+        # The last token of a text is its end token, and so is the one before its first word.
+        pairs = _joined(np.roll(self.tokens, 1), self.tokens)
+        yield pairs
+        yield np.where(self.first, pairs, _joined(np.roll(pairs, 1), self.tokens))
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes())
+
+
+def _restore(squeezed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(squeezed), kind)
 
 
 def _pack(keys: np.ndarray) -> bytes:
-    """Sorted keys with their bytes of equal weight together, which compresses well."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as their differences, with the bytes of equal weight together, which compresses well."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return _squeeze(steps.astype(">u8").view(np.uint8).reshape(-1, 8).T)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
+    return np.cumsum(_restore(packed, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64))
 
 
 def _bucket_edges(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -185,25 +199,24 @@ class BackoffAutomaton:
 
 
 def _count_block(number: int, documents: pa.Table, n_buckets: int) -> Iterator[tuple]:
-    """Training counts of a block's n-grams, with a zero for those that only held-out texts have."""
+    """Training counts of a block's n-grams, with a zero for those that only held-out texts have.
+
+    Words go to the first ``n_buckets`` buckets, pairs to the next and triples to the last.
+    """
     held_out = np.array(documents["held_out"].to_pylist(), dtype=bool)
     block = TokenBlock(utf8(documents["text"]))
-    keys, where = np.unique(block.keys, return_inverse=True)
     trains = np.repeat(~held_out, block.lengths)
-    weights = np.concatenate([trains, trains, trains & ~block.first])
-    counts = np.bincount(where, weights=weights, minlength=len(keys)).astype(np.uint32)
-    is_word = np.zeros(len(keys), dtype=bool)
-    is_word[where[: len(trains)]] = True
-    edges = _bucket_edges(keys, n_buckets)
-    for bucket, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
-        if end > start:
-            part = slice(start, end)
-            yield bucket, number, _pack(keys[part]), counts[part].tobytes(), np.packbits(is_word[part]).tobytes()
-
-
-COUNTS = pa.schema(
-    [("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("words", pa.binary())]
-)
+    for order, hashes in enumerate(block.orders()):
+        keys, where = np.unique(hashes, return_inverse=True)
+        weights = trains & ~block.first if order == 2 else trains
+        counts = np.bincount(where, weights=weights, minlength=len(keys)).astype(np.uint32)
+        edges = _bucket_edges(keys, n_buckets)
+        for bucket, (start, end) in enumerate(zip(edges[:-1], edges[1:]), order * n_buckets):
+            if end > start:
+                yield bucket, number, _pack(keys[start:end]), _squeeze(counts[start:end])
+
+
+COUNTS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 TOTALS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("counts", pa.binary())])
 
 
@@ -211,34 +224,37 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
 
-def _add_up(parts: pa.Table) -> pa.Table:
+def _add_up(parts: pa.Table, n_buckets: int) -> pa.Table:
     """The total counts of a bucket's n-grams, for each block in the order in which it sent them.
 
-    A row without a block has the totals of the bucket's distinct tokens.
+    A row without a block has the totals of a bucket's distinct words.
     """
     keys = [_unpack(packed) for packed in parts["keys"].to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])
     distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in parts["counts"].to_pylist()])
+    del keys
+    counts = np.concatenate([_restore(c, np.uint32) for c in parts["counts"].to_pylist()])
     total = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.uint64)
-    is_word = np.zeros(len(distinct), dtype=bool)
-    sent = [np.unpackbits(np.frombuffer(w, np.uint8), count=len(k)) for w, k in zip(parts["words"].to_pylist(), keys)]
-    is_word[where[np.concatenate(sent).astype(bool)]] = True
-    words = total[is_word]
-    summary = np.array([words.sum(), (words > 0).sum(), (words == 1).sum(), (words == 2).sum()], dtype=np.uint64)
     bucket = parts["bucket"][0].as_py()
-    rows = [(bucket, None, summary.tobytes())]
-    for block, answer in zip(parts["block"].to_pylist(), np.split(total[where], np.cumsum([len(k) for k in keys])[:-1])):
-        rows.append((bucket, block, answer.tobytes()))
+    rows = []
+    if bucket < n_buckets:
+        summary = np.array([total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum()], dtype=np.uint64)
+        rows.append((bucket, None, summary.tobytes()))
+    for block, places in zip(parts["block"].to_pylist(), np.split(where, ends[:-1])):
+        rows.append((bucket, block, _squeeze(total[places])))
     return _table(rows, TOTALS)
 
 
-def _score_block(documents: pa.Table, totals: pa.Table, corpus: TokenTotals) -> pa.Table:
+def _score_block(documents: pa.Table, totals: pa.Table, corpus: TokenTotals, n_buckets: int) -> pa.Table:
     ids, held_out = documents["doc_id"], documents["held_out"]
     block = TokenBlock(utf8(documents["text"]))
-    _, where = np.unique(block.keys, return_inverse=True)
     answers = sorted(zip(totals["bucket"].to_pylist(), totals["counts"].to_pylist()))
-    counts = np.concatenate([np.frombuffer(answer, np.uint64) for _, answer in answers])[where].astype(np.float64)
-    words, pairs, triples = counts.reshape(3, -1)
+    counts = []
+    for order, hashes in enumerate(block.orders()):
+        _, where = np.unique(hashes, return_inverse=True)
+        sent = [_restore(answer, np.uint64) for bucket, answer in answers if bucket // n_buckets == order]
+        counts.append(np.concatenate(sent)[where].astype(np.float64))
+    words, pairs, triples = counts
     automaton = BackoffAutomaton(words, pairs, triples, block.first, corpus)
     starts = block.ends - block.lengths
     denominator = corpus.tokens + BASE_PSEUDO_COUNT * (corpus.distinct + 1)
@@ -278,20 +294,23 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, packed in zip(batch["block"], batch["documents"]):
-                rows = list(_count_block(number.as_py(), _unpacked_rows(packed.as_buffer()), n_buckets))
-                yield from _table(rows, COUNTS).to_batches()
+                for row in _count_block(number.as_py(), _unpacked_rows(packed.as_buffer()), n_buckets):
+                    yield from _table([row], COUNTS).to_batches()
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        return _add_up(parts, n_buckets)
 
-    counts = blocks.mapInArrow(count, "bucket int, block long, keys binary, counts binary, words binary")
+    counts = blocks.mapInArrow(count, "bucket int, block long, keys binary, counts binary")
     path = run_folder(spark, "language-model")
-    counts.groupBy("bucket").applyInArrow(_add_up, "bucket int, block long, counts binary").write.option(
-        "compression", "zstd"
+    counts.groupBy("bucket").applyInArrow(add_up, "bucket int, block long, counts binary").write.option(
+        "compression", "none"
     ).parquet(path)
     totals = spark.read.parquet(path)
     summaries = [np.frombuffer(bytes(row.counts), np.uint64) for row in totals.where("block is null").collect()]
     corpus = TokenTotals(*(int(x) for x in np.sum(summaries, axis=0))) if summaries else TokenTotals(0, 0, 0, 0)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(_unpacked_rows(block["documents"][0].as_buffer()), answers, corpus)
+        return _score_block(_unpacked_rows(block["documents"][0].as_buffer()), answers, corpus, n_buckets)
 
     return (
         blocks.groupBy("block")
