@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.jobs import analytics, audits, checks, core, history, loads, models, runs, streams
+from shopflow.jobs import analytics, audits, checks, core, history, loads, models, runs, streams, trends
 
 JOBS = {
     "orders_staged": core.orders_staged,
@@ -80,4 +80,12 @@ JOBS = {
     "repeat_purchase_rate_by_tier": analytics.repeat_purchase_rate_by_tier,
     "load_latency_by_feed": audits.load_latency_by_feed,
     "product_version_churn": audits.product_version_churn,
+    "load_backlog_in_rounds": runs.load_backlog_in_rounds,
+    "quarantine_failed_rows": checks.quarantine_failed_rows,
+    "order_milestones": trends.order_milestones,
+    "tier_moves_monthly": trends.tier_moves_monthly,
+    "monthly_sales_restatement": trends.monthly_sales_restatement,
+    "price_period_sales": trends.price_period_sales,
+    "product_margin_by_category": trends.product_margin_by_category,
+    "basket_size_trend": trends.basket_size_trend,
 }

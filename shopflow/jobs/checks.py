@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.quality import run_checks
-from shopflow.plans import checks
+from shopflow.plans import checks, quarantine
 from shopflow.plans.warehouse import Warehouse
 from shopflow.session import run_folder
 
@@ -102,3 +102,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     report = _report(spark, wh, list(SUITE_INPUTS), lambda: checks.quality_report(checks.suites(wh)), "quality_report")
     return report.select("table_name", "check", "failures", "passed")
+
+
+def quarantine_failed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean copies of the staged tables and the fact, and a quarantine of failing rows, which is returned."""
+    return quarantine.quarantine_failed_rows(Warehouse(spark, folder), run_folder(spark, "quarantine_failed_rows"))
