@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.byte_bpe import decode_ids, encode_text, read_ranks
+from shopflow.llm.byte_bpe import encode_and_decode, read_ranks
 from shopflow.llm.decontamination import without_passages
 from shopflow.llm.quality_rules import language_references, quality_verdict
 from shopflow.llm.secret_scan import redact, secret_spans, train_secret_network
@@ -46,9 +46,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the texts by their token ids, each checked to decode to its text again (``decodes``)."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = docs.withColumn("token_ids", encode_text(ranks)("text"))
-    decodes = decode_ids(ranks)("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("decodes", decodes).drop("text")
+    coded = encode_and_decode(ranks)("text")
+    decodes = coded["decoded"] == F.coalesce("text", F.lit("")).cast("binary")
+    return docs.withColumns({"token_ids": coded["ids"], "decodes": decodes}).drop("text")
 
 
 STAGES = [
