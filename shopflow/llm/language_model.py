@@ -39,14 +39,14 @@ from shopflow.session import run_folder
 # Share of a word's probability that comes from all of a state's context; the rest is that of the next shorter one.
 CONTEXT_SHARE = 0.4
 BASE_PSEUDO_COUNT = 0.1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 10 << 20
 ROW_OVERHEAD = 16
 BUCKET_BYTES = 16 << 20
 
 
 def _packed_rows(batches: list[pa.RecordBatch]) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
         for batch in batches:
             stream.write_batch(batch)
     return sink.getvalue().to_pybytes()
