@@ -2,12 +2,12 @@
 
 A raw feed is a Parquet table ``<folder>/<name>.parquet``.  A feed that has
 not arrived yet reads as an empty table with its declared schema, so a model
-that joins two feeds works on a cold start.
+that joins two feeds works on a cold start.  A folder that does not exist is an
+error.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.schemas import RAW_SCHEMAS
@@ -18,14 +18,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever storage Spark reads the path from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder; a missing raw feed reads as empty with its declared schema."""
-    try:
-        return spark.read.parquet(table_path(folder, name))
-    except AnalysisException:
-        if name in RAW_SCHEMAS:
-            return spark.createDataFrame([], RAW_SCHEMAS[name])
-        raise
+    """Read one table of a folder; a raw feed that the folder lacks reads as empty with its declared schema."""
+    path = table_path(folder, name)
+    if name in RAW_SCHEMAS and not path_exists(spark, path) and path_exists(spark, folder):
+        return spark.createDataFrame([], RAW_SCHEMAS[name])
+    return spark.read.parquet(path)
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopflow.operators.incremental import merge_upsert
@@ -123,3 +125,16 @@ def test_marts_on_published_tables_equal_marts_from_raw(spark, sf0001):
     fresh = Warehouse(spark, sf0001)
     for name in ["users_dim", "time_between_orders_per_user", "top_users_items_by_tier", "products_dim"]:
         assert _rows(getattr(published, name)) == _rows(getattr(fresh, name)), name
+
+
+def test_a_stamp_before_the_latest_load_is_refused(spark, sf001):
+    wh, lines, notices, hist = _inputs(spark, sf001)
+    with pytest.raises(ValueError, match="not later"):
+        feed_runs.products_run(lines, notices, hist, wh.raw("raw_products"), tempfile.mkdtemp(), datetime(2026, 1, 2, tzinfo=timezone.utc))
+
+
+def test_a_missing_folder_is_an_error_and_a_missing_feed_is_empty(spark):
+    folder = tempfile.mkdtemp()
+    assert Warehouse(spark, folder).raw("raw_orders").isEmpty()
+    with pytest.raises(AnalysisException):
+        Warehouse(spark, f"{folder}/missing").raw("raw_orders")
