@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns those it
 keeps, with the same columns; the last one returns them as token ids.  Stages
 are written as they finish, so a failed run loses one stage at most.
+
+Null, empty and very short texts go with the first stage.  Of wholly equal rows
+one stays.  An empty table passes through all stages and stays empty.
 """
 
 from __future__ import annotations
