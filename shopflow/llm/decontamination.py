@@ -1,9 +1,9 @@
 """Benchmark passages inside documents, exact or slightly changed.
 
 For a benchmark item of n words, every window of n words of a document that
-holds one of the item's shingles is a candidate: no other can be similar.  A
-document of fewer words is compared as a whole.  The SimHash of a window comes
-from running sums over the document.  Multi-index blocks return the items whose
+holds one of the item's rarest shingles is a candidate: no other can be similar.
+A document of fewer words is compared as a whole.  The SimHash of a window comes
+from running sums over the document.  Multi-index blocks pass the windows whose
 fingerprint may lie within ``MAX_DISTANCE`` bits: eight blocks of eight bits, of
 which one must then agree up to two bits.  What remains is verified by the exact
 weighted Jaccard similarity of the shingles, where a shingle weighs as often as
@@ -17,6 +17,7 @@ nothing, and an item shorter than a shingle is one shingle.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -60,95 +61,98 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 
 
 class BenchmarkIndex:
-    """The items of one length and the blocks of their fingerprints, for all lengths."""
+    """Benchmark items by the shingles of which a similar text must hold one, and by the blocks of their fingerprints.
+
+    A text that is similar to an item of m shingles lacks at most a fifth of
+    them, so it holds at least one of any m/5 + 1.  Each item is filed under
+    those that the fewest items have: a question stem that many items share
+    then leads to none of them.
+    """
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.lengths: dict[int, list[int]] = defaultdict(list)
-        self.ids, self.shingles, self.prints = [], [], []
-        self.holders: dict[bytes, set[int]] = defaultdict(set)  # word lengths of the items that have a shingle
+        self.ids, self.lengths, self.shingles, self.prints = [], [], [], []
         for item_id, text in items:
             words = text.lower().split()
             if not words:
                 continue
             shingles = _shingles(words, min(SHINGLE_WORDS, len(words)))
-            self.lengths[len(words)].append(len(self.ids))
             self.ids.append(item_id)
+            self.lengths.append(len(words))
             self.shingles.append(Counter(shingles))
             self.prints.append(np.packbits(_votes(shingles).sum(axis=0) > 0))
-            for shingle in shingles:
-                self.holders[shingle].add(len(words))
-        self.near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
-        self.by_block = {
-            n: self.near[np.stack([self.prints[i] for i in items])] <= MAX_BLOCK_DISTANCE for n, items in self.lengths.items()
-        }  # [item, block, value of the block]
+        usage = Counter(shingle for shingles in self.shingles for shingle in shingles)
+        self.holders: dict[bytes, list[int]] = defaultdict(list)
+        for item, shingles in enumerate(self.shingles):
+            rarest_first = sorted(shingles.elements(), key=lambda shingle: (usage[shingle], shingle))
+            needed = math.ceil(MIN_SIMILARITY * len(rarest_first) - 1e-9)
+            for shingle in set(rarest_first[: len(rarest_first) - needed + 1]):
+                self.holders[shingle].append(item)
+        values = np.arange(256, dtype=np.uint8)
+        self.alike = np.bitwise_count(values[:, None] ^ values) <= MAX_BLOCK_DISTANCE  # [value, value] of a block
         self.sizes = sorted({min(SHINGLE_WORDS, n) for n in self.lengths})
         self.words = {word for shingle in self.holders for word in shingle.split(b" ")}
 
-    def candidates(self, n_words: int, windows: np.ndarray) -> list[tuple[int, int]]:
-        """(window, item) pairs whose fingerprints lie within ``MAX_DISTANCE`` bits."""
-        items = self.lengths[n_words]
-        found = self.by_block[n_words][:, np.arange(BLOCKS), windows].any(axis=2)  # [item, window]
-        pairs = []
-        for item, window in zip(*np.nonzero(found)):
-            if np.bitwise_count(windows[window] ^ self.prints[items[item]]).sum() <= MAX_DISTANCE:
-                pairs.append((int(window), items[item]))
-        return pairs
+    def near(self, item: int, windows: np.ndarray) -> np.ndarray:
+        """Which of the windows' fingerprints lie within ``MAX_DISTANCE`` bits of the item's."""
+        own = self.prints[item]
+        found = np.flatnonzero(self.alike[own, windows].any(axis=1))
+        return found[np.bitwise_count(windows[found] ^ own).sum(axis=1) <= MAX_DISTANCE]
 
     def search(self, text: bytes) -> list[dict]:
         """The most similar window of each item that the text contains, leftmost among equals."""
         words = text.lower().split()
-        if not self.ids:
-            return []
-        starts_by_length: dict[int, set[int]] = defaultdict(set)
-        longer: set[int] = set()  # lengths of items that the text is too short to hold in full
-        known = list(map(self.words.__contains__, words))
+        starts: dict[int, set[int]] = defaultdict(set)  # of the windows in which an item may lie
+        longer: set[int] = set()  # items that the text is too short to hold in full
+        marks = bytes(map(self.words.__contains__, words))
         for size in self.sizes:
-            marks = bytes(known)
             at = marks.find(b"\1" * size)
             while at >= 0:
-                for n in self.holders.get(b" ".join(words[at : at + size]), ()):
+                for item in self.holders.get(b" ".join(words[at : at + size]), ()):
+                    n = self.lengths[item]
                     if n > len(words):
-                        longer.add(n)
-                    elif min(SHINGLE_WORDS, n) == size:
-                        first, last = max(0, at + size - n), min(at, len(words) - n)
-                        starts_by_length[n].update(range(first, last + 1))
+                        longer.add(item)
+                    else:
+                        starts[item].update(range(max(0, at + size - n), min(at, len(words) - n) + 1))
                 at = marks.find(b"\1" * size, at + 1)
-        best: dict[int, tuple[float, int, int]] = {}
-        for n, starts in starts_by_length.items():
-            for window, start, item in self._near_windows(words, n, sorted(starts)):
-                similarity = weighted_similarity(window, self.shingles[item])
-                if similarity >= MIN_SIMILARITY:
-                    best[item] = max(best.get(item, (0.0, 0, 0)), (similarity, -start, n))
-        for item, similarity in self._near_whole(words, longer):
-            best[item] = (similarity, 0, len(words))
+        best = {item: (similarity, 0, len(words)) for item, similarity in self._near_whole(words, longer)}
+        by_length: dict[int, list[int]] = defaultdict(list)
+        for item in starts:
+            by_length[self.lengths[item]].append(item)
+        for n, items in by_length.items():
+            for item, start, similarity in self._near_windows(words, n, {item: starts[item] for item in items}):
+                best[item] = max(best.get(item, (0.0, 0, 0)), (similarity, -start, n))
         return [
             {"item_id": self.ids[item], "first_word": -start, "n_words": n, "similarity": similarity}
             for item, (similarity, start, n) in sorted(best.items())
         ]
 
-    def _near_whole(self, words: list[bytes], lengths: set[int]) -> Iterator[tuple[int, float]]:
-        """Items of these lengths, all longer than the text, that the whole text is similar to."""
-        own = Counter(_shingles(words, SHINGLE_WORDS)) if lengths else Counter()
-        for n in lengths:
-            if own.total() / (n - SHINGLE_WORDS + 1) < MIN_SIMILARITY:
-                continue  # too short even if all of it is in the item
-            for item in self.lengths[n]:
-                similarity = weighted_similarity(own, self.shingles[item])
-                if similarity >= MIN_SIMILARITY:
-                    yield item, similarity
+    def _near_whole(self, words: list[bytes], items: set[int]) -> Iterator[tuple[int, float]]:
+        """Those of the items, all longer than the text, that the whole text is similar to."""
+        own = Counter(_shingles(words, SHINGLE_WORDS)) if items else Counter()
+        for item in items:
+            similarity = weighted_similarity(own, self.shingles[item])
+            if similarity >= MIN_SIMILARITY:
+                yield item, similarity
 
-    def _near_windows(self, words: list[bytes], n: int, starts: list[int]) -> Iterator[tuple[Counter, int, int]]:
-        """Windows of n words with an item near them: their shingles, start and item."""
+    def _near_windows(self, words: list[bytes], n: int, starts: dict[int, set[int]]) -> Iterator[tuple[int, int, float]]:
+        """(item, start, similarity) of the windows of n words that are similar to an item for which they are tried."""
         size = min(SHINGLE_WORDS, n)
-        runs = np.split(np.array(starts), np.flatnonzero(np.diff(starts) > n) + 1) if starts else []
-        for run in runs:
-            shingles = _shingles(words[run[0] : run[-1] + n], size)
-            sums = np.vstack([np.zeros((1, BITS), np.int32), _votes(shingles).cumsum(axis=0)])
-            offsets = run - run[0]
-            prints = np.packbits(sums[offsets + n - size + 1] - sums[offsets] > 0, axis=1)
-            for window, item in self.candidates(n, prints):
-                at = int(offsets[window])
-                yield Counter(shingles[at : at + n - size + 1]), int(run[window]), item
+        tried = np.array(sorted(set().union(*starts.values())))
+        prints = np.empty((len(tried), BLOCKS), np.uint8)
+        for run in np.split(np.arange(len(tried)), np.flatnonzero(np.diff(tried) > n) + 1):
+            first, last = tried[run[0]], tried[run[-1]]
+            sums = np.vstack([np.zeros((1, BITS), np.int32), _votes(_shingles(words[first : last + n], size)).cumsum(axis=0)])
+            offsets = tried[run] - first
+            prints[run] = np.packbits(sums[offsets + n - size + 1] - sums[offsets] > 0, axis=1)
+        counted: dict[int, Counter] = {}
+        for item, own in starts.items():
+            places = np.array(sorted(own))
+            for start in places[self.near(item, prints[np.searchsorted(tried, places)])].tolist():
+                if start not in counted:
+                    counted[start] = Counter(_shingles(words[start : start + n], size))
+                similarity = weighted_similarity(counted[start], self.shingles[item])
+                if similarity >= MIN_SIMILARITY:
+                    yield item, start, similarity
 
 
 def passages_of(benchmark: list[tuple[int, bytes]]):
