@@ -9,6 +9,7 @@ error-level failure should hold back downstream tables.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -165,18 +166,19 @@ def value_by_tier_violations(users_dim: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), runs)
 
 
-def suites(wh) -> dict[str, tuple[DataFrame, list[q.Check]]]:
-    """Every relation of a warehouse with its declared checks, in load order."""
-    return {
-        "orders_staged": (wh.orders_staged, orders_staged_checks()),
-        "products_staged": (wh.products_staged, products_staged_checks()),
-        "users_staged": (wh.users_staged, users_staged_checks()),
-        "order_items_fact": (wh.order_items_fact, order_items_fact_checks(wh.orders_staged)),
-        "products_dim": (wh.products_dim, products_dim_checks()),
-        "users_dim": (wh.users_dim, users_dim_checks()),
-        "time_between_orders_per_user": (wh.time_between_orders_per_user, time_between_orders_checks(wh.users_dim)),
-        "top_users_items_by_tier": (wh.top_users_items_by_tier, top_users_items_checks(wh.products_dim)),
+def suites(wh, names: Collection[str] | None = None) -> dict[str, tuple[DataFrame, list[q.Check]]]:
+    """The relations of a warehouse (all, or those named) with their declared checks, in load order."""
+    declared = {
+        "orders_staged": orders_staged_checks,
+        "products_staged": products_staged_checks,
+        "users_staged": users_staged_checks,
+        "order_items_fact": lambda: order_items_fact_checks(wh.orders_staged),
+        "products_dim": products_dim_checks,
+        "users_dim": users_dim_checks,
+        "time_between_orders_per_user": lambda: time_between_orders_checks(wh.users_dim),
+        "top_users_items_by_tier": lambda: top_users_items_checks(wh.products_dim),
     }
+    return {name: (getattr(wh, name), checks()) for name, checks in declared.items() if names is None or name in names}
 
 
 def quality_report(relations: dict[str, tuple[DataFrame, list[q.Check]]]) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopflow.operators.incremental import merge_upsert
-from shopflow.plans import feed_runs, staging
+from shopflow.plans import backlog, feed_runs, staging
 from shopflow.plans.warehouse import Warehouse
+from shopflow.sources import landing
+from shopflow.sources.store import TableStore
 
 STAMP = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
@@ -20,68 +22,78 @@ def _rows(df):
     return sorted(map(lambda r: tuple(map(str, r)), df.collect()))
 
 
-def _inputs(spark, folder):
+def _run(spark, folder, feeds, stamp=STAMP, **options):
+    """One run over all pending files of some feeds, in a store that starts from the folder's raw tables."""
     wh = Warehouse(spark, folder)
-    return wh, wh.table("landing_lines"), wh.table("file_notices"), wh.table("load_history")
+    store = TableStore(spark, tempfile.mkdtemp(), buckets=4)
+    backlog.publish_full_build(store, wh, feeds)
+    inputs = [options.pop(name, wh.table(name)) for name in ("landing_lines", "file_notices", "load_history")]
+    return wh, store, lambda: backlog.run_round(store, *inputs, stamp, per_feed=None, feeds=feeds, **options)
 
 
 def test_products_run_equals_rebuild(spark, sf001):
-    wh, lines, notices, hist = _inputs(spark, sf001)
-    root = tempfile.mkdtemp()
-    result = feed_runs.products_run(lines, notices, hist, wh.raw("raw_products"), root, STAMP)
-    loaded = spark.read.parquet(f"{root}/staging/raw_products_appended")
-    report = {r.object_id: (r.status, r.rows_loaded) for r in result.files.collect()}
-    assert sum(n for _, n in report.values()) == loaded.count()
+    wh, store, run = _run(spark, sf001, ["products"])
+    (load,) = run()
+    loaded = store.raw("raw_products")
+    report = {r.file_name: (r.status, r.row_count) for r in store.history().collect()}
+    assert sum(n for _, n in report.values()) == loaded.count() == load.rows_appended
+    assert len(report) == load.files and all(name.startswith("products/") for name in report)
     expected = staging.products_staged(wh.raw("raw_products").unionByName(loaded))
-    assert _rows(result.tables["products_staged"]) == _rows(expected)
-    assert result.checks.count() == 16
-    quarantined = {r.object_id for r in spark.read.parquet(f"{root}/quarantine").collect()}
-    assert quarantined == {o for o, (status, _) in report.items() if status == "LOAD_FAILED"} - {
-        o for o in report if lines.filter(F.col("object_id") == o).isEmpty()}
+    assert _rows(store.table("products_staged")) == _rows(expected)
+    assert spark.read.parquet(f"{store.root}/checks/run=1").count() == 16
+    rejected = {r.object_id for r in landing.quarantine(landing.validate_files(wh.table("landing_lines"))).collect()}
+    unseen = {name for name in report if wh.table("landing_lines").filter(F.col("object_id") == name).isEmpty()}
+    assert {name for name, (status, _) in report.items() if status == "LOAD_FAILED"} == (rejected & set(report)) | unseen
+    assert run() == []
 
 
 def test_users_run_adds_one_version_per_user(spark, sf001):
-    wh, lines, notices, hist = _inputs(spark, sf001)
-    root = tempfile.mkdtemp()
-    result = feed_runs.users_run(lines, notices, hist, wh.raw("raw_users"), wh.raw("raw_orders"), root, STAMP)
-    loaded = spark.read.parquet(f"{root}/staging/raw_users_appended")
+    wh, store, run = _run(spark, sf001, ["users"])
+    assert [load.feed for load in run()] == ["users"]
     target = staging.users_staged(wh.raw("raw_users"))
-    expected = merge_upsert(target, staging.users_staged(loaded, target), ["user_id", "valid_from"])
-    assert _rows(result.tables["users_staged"]) == _rows(expected)
+    expected = merge_upsert(target, staging.users_staged(store.raw("raw_users"), target), ["user_id", "valid_from"])
+    assert _rows(store.table("users_staged")) == _rows(expected)
 
 
-def test_orders_run_merges_orders_and_fact(spark, sf001):
-    wh, lines, notices, hist = _inputs(spark, sf001)
-    root = tempfile.mkdtemp()
-    result = feed_runs.orders_and_items_run(
-        "orders", lines, notices, hist, wh.raw("raw_orders"), wh.raw("raw_order_items"), wh.raw("raw_users"),
-        wh.raw("raw_products"), root, STAMP,
-    )
-    loaded = spark.read.parquet(f"{root}/orders/staging/raw_orders_appended")
-    expected = staging.orders_staged(wh.raw("raw_orders").unionByName(loaded))
-    assert _rows(result.tables["orders_staged"]) == _rows(expected)
-    assert result.tables["order_items_fact"].count() == wh.order_items_fact.count()
-    assert result.checks.filter(F.col("table_name") == "users_dim").count() == 8
+def test_orders_run_merges_orders_and_leaves_the_fact(spark, sf001):
+    wh, store, run = _run(spark, sf001, ["orders"])
+    run()
+    expected = staging.orders_staged(wh.raw("raw_orders").unionByName(store.raw("raw_orders")))
+    assert _rows(store.table("orders_staged")) == _rows(expected)
+    assert store.table("order_items_fact").count() == wh.order_items_fact.count()
+    assert spark.read.parquet(f"{store.root}/checks/run=1").filter(F.col("table_name") == "users_dim").count() == 8
 
 
 def test_nothing_pending_changes_nothing(spark, sf001):
-    wh, lines, notices, hist = _inputs(spark, sf001)
-    manifest = notices.select(F.col("attributes.object_id").alias("file_name")).distinct()
-    everything_loaded = hist.unionByName(
-        manifest.select(
-            "file_name",
-            F.lit("RAW.PRODUCTS").alias("table_name"),
-            F.lit(STAMP).cast("timestamp").alias("last_load_time"),
-            F.lit("LOADED").alias("status"),
-            F.lit(0).cast("bigint").alias("row_count"),
-            F.lit(0).cast("bigint").alias("row_parsed"),
-            F.lit(None).cast("string").alias("first_error"),
-            F.lit(None).cast("bigint").alias("first_error_line"),
-        )
+    everything_loaded = Warehouse(spark, sf001).table("file_notices").select(
+        F.col("attributes.object_id").alias("file_name"), F.lit("LOADED").alias("status")
     )
-    root = tempfile.mkdtemp()
-    result = feed_runs.products_run(lines, notices, everything_loaded, wh.raw("raw_products"), root, STAMP)
-    assert result.files.count() == 0 and result.tables == {} and result.checks is None
+    _, store, run = _run(spark, sf001, ["products"], load_history=everything_loaded)
+    assert run() == [] and store.history() is None and store.raw("raw_products") is None and not store.exists("checks")
+
+
+def test_orders_and_items_refresh_once_for_both_feeds(spark, sf001):
+    wh, store, run = _run(spark, sf001, ["orders", "order_items"])
+    assert [(load.round, load.feed) for load in run()] == [(1, "orders"), (1, "order_items")]
+    expected = staging.order_items_staged(wh.raw("raw_order_items").unionByName(store.raw("raw_order_items")))
+    assert _rows(store.table("order_items_staged")) == _rows(expected)
+    expected_orders = staging.orders_staged(wh.raw("raw_orders").unionByName(store.raw("raw_orders")))
+    assert _rows(store.table("orders_staged")) == _rows(expected_orders)
+
+
+def test_failed_error_checks_hold_back_what_depends_on_the_table(spark, sf001):
+    _, store, run = _run(spark, sf001, ["products"], hold_on_errors=True)
+    with pytest.raises(backlog.ChecksFailed, match="products_staged"):
+        run()
+    report = spark.read.parquet(f"{store.root}/checks/run=1")
+    assert {r.table_name for r in report.collect()} == {"products_staged"}
+    assert not report.filter(~F.col("passed")).isEmpty() and store.history() is None
+
+
+def test_a_stamp_before_the_latest_load_is_refused(spark, sf001):
+    _, _, run = _run(spark, sf001, ["products"], datetime(2026, 1, 2, tzinfo=timezone.utc))
+    with pytest.raises(ValueError, match="not later"):
+        run()
 
 
 def test_full_build_reruns_identically(spark, sf0001):
@@ -91,33 +103,6 @@ def test_full_build_reruns_identically(spark, sf0001):
     assert first == again and len(first) == 9
 
 
-def test_orders_and_items_refresh_once_for_both_feeds(spark, sf001):
-    wh, lines, notices, hist = _inputs(spark, sf001)
-    root = tempfile.mkdtemp()
-    result = feed_runs.orders_and_items_run(
-        ("orders", "order_items"), lines, notices, hist, wh.raw("raw_orders"), wh.raw("raw_order_items"),
-        wh.raw("raw_users"), wh.raw("raw_products"), root, STAMP,
-    )
-    files = {r.object_id for r in result.files.collect()}
-    assert any(f.startswith("orders/") for f in files) and any(f.startswith("order_items/") for f in files)
-    new_items = spark.read.parquet(f"{root}/order_items/staging/raw_order_items_appended")
-    new_orders = spark.read.parquet(f"{root}/orders/staging/raw_orders_appended")
-    expected = staging.order_items_staged(wh.raw("raw_order_items").unionByName(new_items))
-    assert _rows(result.tables["order_items_staged"]) == _rows(expected)
-    expected_orders = staging.orders_staged(wh.raw("raw_orders").unionByName(new_orders))
-    assert _rows(result.tables["orders_staged"]) == _rows(expected_orders)
-
-
-def test_failed_error_checks_hold_back_the_dimension(spark, sf001):
-    wh, lines, notices, hist = _inputs(spark, sf001)
-    root = tempfile.mkdtemp()
-    result = feed_runs.products_run(lines, notices, hist, wh.raw("raw_products"), root, STAMP, block_on_error=True)
-    failed = result.checks.filter(~F.col("passed")).count()
-    assert failed > 0
-    assert set(result.tables) == {"products_staged"}
-    assert result.checks.select("table_name").distinct().collect()[0].table_name == "products_staged"
-
-
 def test_marts_on_published_tables_equal_marts_from_raw(spark, sf0001):
     root = tempfile.mkdtemp()
     feed_runs.full_build(Warehouse(spark, sf0001), root)
@@ -127,12 +112,6 @@ def test_marts_on_published_tables_equal_marts_from_raw(spark, sf0001):
         assert _rows(getattr(published, name)) == _rows(getattr(fresh, name)), name
 
 
-def test_a_stamp_before_the_latest_load_is_refused(spark, sf001):
-    wh, lines, notices, hist = _inputs(spark, sf001)
-    with pytest.raises(ValueError, match="not later"):
-        feed_runs.products_run(lines, notices, hist, wh.raw("raw_products"), tempfile.mkdtemp(), datetime(2026, 1, 2, tzinfo=timezone.utc))
-
-
 def test_a_missing_folder_is_an_error_and_a_missing_feed_is_empty(spark):
     folder = tempfile.mkdtemp()
     assert Warehouse(spark, folder).raw("raw_orders").isEmpty()
