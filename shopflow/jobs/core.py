@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import incremental
-from shopflow.plans import reporting, staging
-from shopflow.plans.warehouse import Warehouse
+from shopflow.plans import marts, reporting, staging
+from shopflow.plans.warehouse import Warehouse, run_concurrently
 from shopflow.session import run_folder
 
-# Relations the top-spenders mart reads in several plan branches; its job writes them once first.
-FACT_INPUT = ["orders_staged", "order_items_fact"]
-
 # Cut between the target built earlier and the rows of the incremental run.
 DEFAULT_CUT = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -65,18 +62,21 @@ def users_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_between_orders_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per user's order: lines, next order date and calendar days until it."""
-    return Warehouse(spark, folder).time_between_orders_per_user
+    return marts.sort_orders(Warehouse(spark, folder).time_between_orders_per_user)
 
 
 def top_users_items_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Line items bought by the five highest distinct spends of each tier.
 
-    The mart reads the fact in four branches of its plan, so the job writes
-    the fact (and the orders it joins) once to its run folder first instead of
-    rebuilding them from the raw feeds four times.
+    The mart reads both its inputs in several branches of its plan, so the job
+    writes them to its run folder first.  Of the fact it needs only who bought
+    what in which order, which the staged items hold already.
     """
-    wh = Warehouse(spark, folder).materialize(run_folder(spark, "top_users_items_by_tier"), FACT_INPUT)
-    return wh.top_users_items_by_tier
+    wh = Warehouse(spark, folder)
+    root = run_folder(spark, "top_users_items_by_tier")
+    bought = wh.order_items_staged.select("user_id", "order_id", "product_id")
+    run_concurrently([lambda: bought.write.parquet(f"{root}/bought"), lambda: wh.users_dim.write.parquet(f"{root}/users_dim")])
+    return marts.top_users_items_by_tier(spark.read.parquet(f"{root}/bought"), spark.read.parquet(f"{root}/users_dim"))
 
 
 def orders_staged_incremental(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:

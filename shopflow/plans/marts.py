@@ -27,9 +27,8 @@ def time_between_orders_per_user(fact: DataFrame) -> DataFrame:
     lookup works on (user, order day) chunks, so a user with a huge share of
     all orders is spread over many tasks.
     """
-    summary = order_summary(fact)
     with_next = next_value(
-        summary,
+        order_summary(fact),
         groups=["user_id"],
         order=[("order_date", True), ("order_id", True)],
         value="order_date",
@@ -45,7 +44,12 @@ def time_between_orders_per_user(fact: DataFrame) -> DataFrame:
         days_between("order_date", F.coalesce(F.col("next_order_date"), F.col("order_date"))).alias(
             "days_between_orders"
         ),
-    ).orderBy(F.col("order_id").asc_nulls_last(), F.col("order_date").asc_nulls_last())
+    )
+
+
+def sort_orders(gaps: DataFrame) -> DataFrame:
+    """The mart in its reading order: by order, then date, NULL last."""
+    return gaps.orderBy(F.col("order_id").asc_nulls_last(), F.col("order_date").asc_nulls_last())
 
 
 def rank_in_tier(pairs_with_spend: DataFrame, k: int = TOP_K) -> DataFrame:
