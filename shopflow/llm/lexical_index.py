@@ -137,7 +137,9 @@ def build_index(documents: DataFrame, path: str, shard_bytes: int = SHARD_BYTES)
             }
             yield pa.record_batch(columns | {name: pa.array([value], pa.binary()) for name, value in fields.items()})
 
-    documents.select("doc_id", "text").mapInArrow(index, schema).write.option("compression", "zstd").parquet(path)
+    # Readers hold a whole row group, so each has one shard; a task's memory doesn't grow with its number of shards.
+    writer = documents.select("doc_id", "text").mapInArrow(index, schema).write.option("parquet.block.row.count.limit", 1)
+    writer.option("compression", "zstd").parquet(path)
     return documents.sparkSession.read.schema(schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from shopflow.llm import ranked_search
 from shopflow.llm.lexical_index import build_index, index_texts, terms_of
@@ -74,3 +75,13 @@ def test_blocks_that_cannot_win_stay_compressed(monkeypatch):
     fresh = PostingList(shard, terms.index(b"common"), 5)
     shard.best([fresh, lists[1]], 20, 0)
     assert len(fresh._read) < len(fresh.lasts) / 4
+
+
+def test_readers_hold_one_shard_at_a_time(spark, tmp_path):
+    rows = [(number, f"word{number} " * 50) for number in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    index = build_index(documents, str(tmp_path / "index"), shard_bytes=1000)
+    files = [pq.ParquetFile(path) for path in (tmp_path / "index").glob("*.parquet")]
+    groups = [file.metadata.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert len(groups) == index.count() > 10
+    assert set(groups) == {1}
