@@ -162,3 +162,15 @@ def test_values_with_second_60_or_an_inner_line_break_reject_the_file(spark):
     files["users/5.csv"] = ["h", "U1,Ann,a,F,Rome,2026-01-02\r,"]
     accepted = {r.object_id for r in landing.validate_files(lines(spark, files)).collect() if r.accepted}
     assert accepted == {"orders/0.csv"}
+
+
+def test_files_are_validated_in_one_aggregation(spark):
+    # Made-up files; a stream validates a few small ones at a time, for which every further join counts.
+    df = lines(spark, {"users/a.csv": ["h", "U1,A B,e,Male,c,2025-1-5"], "orders/b.csv": ["h"], "orders/c.csv": ["h", "O1,U1,x,y,$1"], "tmp/d.csv": ["h"]})
+    report = landing.validate_files(df)
+    assert sorted(map(tuple, report.collect())) == [
+        ("orders", "orders/b.csv", 0, 0, None, True),
+        ("orders", "orders/c.csv", 1, 1, 2, False),
+        ("users", "users/a.csv", 1, 0, None, True),
+    ]
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
