@@ -14,7 +14,9 @@ per text.  A null text has no ids, and an empty value decodes to no bytes.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 400_000
 NO_PAIR = 1 << 62
+FAN = 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,38 +39,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class _LeftmostMinimum:
     """A segment tree over positions: the smallest rank, and among equals the leftmost.
 
-    Each node holds rank and position in one number, the rank in front.
+    A leaf holds rank and position in one number, the rank in front.  A node has
+    ``FAN`` children, so that most words need one node only.
     """
 
-    def __init__(self, ranks: list[int]):
-        self.size = size = 1 << max(1, (len(ranks) - 1).bit_length())
-        # All places without a pair look alike, so that taking one away seldom changes the nodes above.
-        leaves = [rank * size + i if rank != NO_PAIR else NO_PAIR for i, rank in enumerate(ranks)]
-        level = leaves + [NO_PAIR] * (size - len(ranks))
-        levels = [level]
-        while len(level) > 1:
-            level = list(map(min, level[::2], level[1::2]))
-            levels.append(level)
-        self.tree = [0]
-        for level in reversed(levels):
-            self.tree += level
-
-    def update(self, position: int, rank: int) -> None:
-        tree, node = self.tree, position + self.size
-        low = tree[node] = rank * self.size + position if rank != NO_PAIR else NO_PAIR
-        while node > 1:
-            other = tree[node ^ 1]
-            if other < low:
-                low = other
-            node >>= 1
-            if tree[node] == low:
-                break
-            tree[node] = low
-
-    def first(self) -> int | None:
-        """The position of the smallest rank, or None when no pair is left."""
-        low = self.tree[1]
-        return None if low == NO_PAIR else low % self.size
+    def __init__(self, leaves: list[int]):
+        self.levels = [leaves]
+        while len(self.levels[-1]) > 1:
+            below = self.levels[-1]
+            self.levels.append([min(below[i : i + FAN]) for i in range(0, len(below), FAN)])
+
+    def refresh(self, *positions: int) -> int:
+        """Bring the nodes above some changed leaves up to date; returns the smallest leaf."""
+        nodes = {position // FAN for position in positions}
+        for below, level in pairwise(self.levels):
+            for node in nodes:
+                level[node] = min(below[node * FAN : node * FAN + FAN])
+            nodes = {node // FAN for node in nodes}
+        return self.levels[-1][0]
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -79,21 +68,31 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     end = list(range(1, n + 1))  # where the token that starts at a position ends
     before = list(range(-1, n - 1))  # where the token to the left of it starts
     rank_of = ranks.get
-    pairs = _LeftmostMinimum([rank_of(piece[i : i + 2], NO_PAIR) for i in range(n - 1)])
-    while (at := pairs.first()) is not None:
+    leaves = [NO_PAIR] * (n - 1)
+    for i in range(n - 1):
+        rank = rank_of(piece[i : i + 2])
+        if rank is not None:
+            leaves[i] = rank * n + i
+    short = n - 1 <= FAN
+    pairs = None if short else _LeftmostMinimum(leaves)
+    low = min(leaves) if short else pairs.levels[-1][0]
+    while low != NO_PAIR:
+        at = left = low % n
         joined = end[at]
         end[at] = after = end[joined]
+        leaves[at] = NO_PAIR
+        if joined < n - 1:
+            leaves[joined] = NO_PAIR
         if after < n:
-            pairs.update(joined, NO_PAIR)
             before[after] = at
-            pairs.update(at, rank_of(piece[at : end[after]], NO_PAIR))
-        else:
-            if joined < n - 1:
-                pairs.update(joined, NO_PAIR)
-            pairs.update(at, NO_PAIR)
-        left = before[at]
-        if left >= 0:
-            pairs.update(left, rank_of(piece[left:after], NO_PAIR))
+            rank = rank_of(piece[at : end[after]])
+            if rank is not None:
+                leaves[at] = rank * n + at
+        if at:
+            left = before[at]
+            rank = rank_of(piece[left:after])
+            leaves[left] = NO_PAIR if rank is None else rank * n + left
+        low = min(leaves) if short else pairs.refresh(left, at, min(joined, n - 2))
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : end[at]]])
@@ -110,7 +109,8 @@ class Encoder(dict):
         self.pieces = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
+        ids = merge_piece(piece.encode(), self.ranks)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             self[piece] = packed
         return packed
