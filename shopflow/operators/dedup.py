@@ -1,12 +1,10 @@
 """Keep one row per key.
 
 The newest row is chosen with a grouped ``max`` over a struct of the ordering
-columns instead of ``row_number`` over a window.  A window sends every row of
-a key to one task, so a key holding a third of all rows would stall a single
-task; the aggregate is combined on the map side first, so each map task ships
-at most one row per key and a hot key costs no more than a cold one.
-Struct comparison is field by field with NULL lowest, which is exactly the
-tie rule of the staged tables.
+columns.  Struct comparison is field by field with NULL lowest, which is exactly
+the tie rule of the staged tables.  The rows are dealt out by key before they are
+grouped: nearly every key of a feed is new, so grouping each input split first
+would hold the whole split in memory and send on as many rows as it read.
 """
 
 from __future__ import annotations
@@ -17,18 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], together: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``keys`` (NULL is a value): the row greatest in ``order``.
 
     ``order`` lists the columns compared first, most significant first; every
     other non-key column follows in table order, so ties are broken by the
     remaining columns greatest first, NULL lowest.  Exact copies collapse.
+    ``together`` names those of the keys whose equal values are to lie side by side
+    in one partition, so that a join or window on them needs no further shuffle.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
     ranking = list(order) + rest
     best = F.max(F.struct(*[F.col(c) for c in ranking])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranking]).select(
+    sorted_by = [*together, *[c for c in keys if c not in together]]
+    return df.repartition(*(together or keys)).groupBy(*sorted_by).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranking]).select(
         *df.columns
     )
 

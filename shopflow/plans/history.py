@@ -83,7 +83,7 @@ def items_with_product_version(fact: DataFrame, products_staged: DataFrame) -> D
     )
     lines = fact.select("order_id", "order_item_id", "product_id", "item_price", "loaded_at")
     joined = point_in_time_join(
-        lines, versions, key="product_id", at="loaded_at", payload=["valid_from", "list_price", "product_category"]
+        lines, versions, "product_id", "loaded_at", ["valid_from", "list_price", "product_category"], few_versions=True
     )
     return joined.select(
         "order_id",

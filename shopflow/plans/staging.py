@@ -75,7 +75,7 @@ def order_items_staged(raw_items: DataFrame, target: DataFrame | None = None) ->
     """
     rows = _new_rows(raw_items, target)
     cols = ITEMS_COLUMNS[:-1] + ["item_total", "loaded_at"]
-    latest = latest_per_key(rows.select(*cols), ITEMS_KEY, ["loaded_at"])
+    latest = latest_per_key(rows.select(*cols), ITEMS_KEY, ["loaded_at"], together=["order_id"])
     return latest.select(*ITEMS_COLUMNS)
 
 
@@ -101,7 +101,7 @@ def products_staged(raw_products: DataFrame, target: DataFrame | None = None) ->
     """
     rows = _new_rows(raw_products, target)
     raw_cols = ["product_id", "product_name", "category", "brand", "price", "rating", "loaded_at"]
-    one = latest_per_key(rows.select(*raw_cols), ["product_id", "loaded_at"], [])
+    one = latest_per_key(rows.select(*raw_cols), ["product_id", "loaded_at"], [], together=["product_id"])
     delta = scd2_delta(_normalise_products(one), target, PRODUCTS_KEY)
     return delta.select(*PRODUCTS_COLUMNS)
 

@@ -54,6 +54,7 @@ def test_point_in_time_join_matches_a_range_join(spark):
     e = spark.createDataFrame(events, "product_id string, at timestamp").withColumn("eid", F.monotonically_increasing_id())
     got = point_in_time_join(e, v, "product_id", "at", ["version"])
     gated = point_in_time_join(e, v, "product_id", "at", ["version"], broadcast_rows=10)
+    hashed = point_in_time_join(e, v, "product_id", "at", ["version"], few_versions=True)
     brute = e.alias("e").join(
         v.alias("v"),
         (F.col("e.product_id") == F.col("v.product_id")) & (F.col("v.valid_from") <= F.col("e.at"))
@@ -63,3 +64,26 @@ def test_point_in_time_join_matches_a_range_join(spark):
     expected = sorted(map(tuple, brute.collect()), key=str)
     assert sorted(map(tuple, got.collect()), key=str) == expected
     assert sorted(map(tuple, gated.collect()), key=str) == expected
+    assert sorted(map(tuple, hashed.collect()), key=str) == expected
+
+
+def test_versions_are_held_once_however_long_they_are_valid(spark):
+    day = lambda n: datetime(1990, 1, 1, tzinfo=timezone.utc) + timedelta(days=n)
+    # A hundred versions of 100 days each, with a gap after every tenth, and one that has stayed open for decades.
+    versions = [("A", day(100 * i), None if i == 99 else day(100 * i + (50 if i % 10 == 9 else 100)), i) for i in range(100)]
+    v = spark.createDataFrame([*versions, ("B", day(0), None, 0)], "k string, valid_from timestamp, valid_to timestamp, version int")
+    e = spark.createDataFrame([(k, day(n)) for k in "AB" for n in range(-10, 10_100, 10)], "k string, at timestamp")
+    joined = point_in_time_join(e, v, "k", "at", ["version"], few_versions=True)
+    of_a = {n: None if n < 0 or n < 9900 and n % 1000 >= 950 else min(n // 100, 99) for n in range(-10, 10_100, 10)}
+    assert {(r.k, r.at.replace(tzinfo=None), r.version) for r in joined.collect()} == {
+        *((("A", day(n).replace(tzinfo=None), version)) for n, version in of_a.items()),
+        *((("B", day(n).replace(tzinfo=None), None if n < 0 else 0)) for n in of_a),
+    }
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in plan and "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_are_dealt_out_before_one_is_kept_per_key(spark):
+    df = spark.createDataFrame([("a", "x", 1, "v")], "item string, parent string, ts int, v string")
+    plan = latest_per_key(df, ["item", "parent"], ["ts"], together=["parent"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
