@@ -175,7 +175,14 @@ def price_period_sales(products_staged: DataFrame, fact: DataFrame, raw_items: D
     periods = price_periods(products_staged)
     lines = fact.where("product_id is not null").select("product_id", as_utc("order_date").alias("ordered_at"), "quantity", "item_total")
     placed = point_in_time_join(
-        lines.where(F.col("ordered_at") < newest), periods, "product_id", "ordered_at", ["period_from"], "period_from", "period_to"
+        lines.where(F.col("ordered_at") < newest),
+        periods,
+        "product_id",
+        "ordered_at",
+        ["period_from"],
+        "period_from",
+        "period_to",
+        few_versions=True,
     )
     sales = placed.where("period_from is not null").groupBy("product_id", "period_from").agg(
         F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("item_total").cast(AMOUNT).alias("revenue")
@@ -201,7 +208,7 @@ def product_margin_by_category(fact: DataFrame, products_staged: DataFrame) -> D
     """
     versions = products_staged.select("product_id", "valid_from", "valid_to", F.col("price").alias("list_price"), "product_category")
     lines = fact.where("order_date is not null").select("product_id", "loaded_at", "order_date", "quantity", "item_total")
-    priced = point_in_time_join(lines, versions, "product_id", "loaded_at", ["list_price", "product_category"])
+    priced = point_in_time_join(lines, versions, "product_id", "loaded_at", ["list_price", "product_category"], few_versions=True)
     compared = F.col("item_total").isNotNull() & F.col("list_price").isNotNull()
     sums = priced.groupBy(month_start("order_date").alias("month"), "product_category").agg(
         F.count("*").alias("lines"),

@@ -97,7 +97,11 @@ def test_margin_and_basket_shares(spark):
             for i, (order, product, quantity) in enumerate([("O1", "P1", 2), ("O1", "P1", None), ("O2", "P9", 1), ("O9", "P1", 1)])
         ],
     )
-    margin = {r.product_category: tuple(r)[2:] for r in trends.product_margin_by_category(wh.order_items_fact, wh.products_staged).collect()}
+    report = trends.product_margin_by_category(wh.order_items_fact, wh.products_staged)
+    # A version isn't copied for each day that it is valid, and a best seller's lines aren't sorted in one task.
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in plan and "ShuffledHashJoin" in plan
+    margin = {r.product_category: tuple(r)[2:] for r in report.collect()}
     assert margin == {"TOYS": (2, 1, dec("6.00"), dec("8.00"), dec("-2.00"), -0.25), None: (1, 0, None, None, None, None)}
     trend = {r.tier: tuple(r) for r in trends.basket_size_trend(wh.order_items_fact, wh.orders_staged, wh.users_dim).collect()}
     month = date(2026, 1, 1)
