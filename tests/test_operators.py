@@ -27,6 +27,9 @@ def test_next_value_matches_a_plain_window_with_a_hot_group(spark):
     w = Window.partitionBy("user_id").orderBy(F.col("order_date").asc_nulls_last(), "order_id")
     expected = df.withColumn("nxt", F.lead("order_date").over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    # All rows are shuffled once, and the last ones of the chunks once more.
+    ran = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("- Exchange hashpartitioning") == 2
 
 
 def test_latest_per_key_treats_null_as_lowest_and_null_key_as_a_key(spark):
